@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same, duck_connection
 
-MODULES = ["cases", "market", "text"]
+MODULES = ["cases", "market", "text", "drift"]
 
 
 def _pairs():
