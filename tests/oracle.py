@@ -31,12 +31,12 @@ def _norm(v):
         return v
     if isinstance(v, pd.Timestamp):
         return _norm(v.to_pydatetime())
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
     if hasattr(v, "tolist"):
