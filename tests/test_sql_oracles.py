@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_same, duck_connection
 
-MODULES = ["cases", "market", "text", "drift", "classify", "records"]
+MODULES = ["cases", "market", "text", "drift", "classify", "records", "forecast"]
 
 
 def _pairs():
