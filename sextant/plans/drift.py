@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sextant.operators.sequence import DEFAULT_CHUNK, chunked, with_positions
+from sextant.session import ship_code
 from sextant.sources.tables import load_table
 
 DEFAULT_WIDTH = 64
@@ -178,6 +179,7 @@ def adaptive_window_mean(raw: DataFrame, max_width: int = DEFAULT_WIDTH, delta:
         return pd.DataFrame({"source": pdf["source"].to_numpy(), "seq": pdf["seq"].to_numpy(),
                              "window_size": sizes, "window_mean": means})
 
+    ship_code(raw.sparkSession)
     return readings(raw).select("source", "seq", "value").groupBy("source").applyInPandas(per_source, ADAPTIVE_SCHEMA)
 
 

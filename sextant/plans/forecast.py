@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from sextant.functions.dates import date_from_ddmmyyyy
 from sextant.functions.text import decimal_comma
 from sextant.operators.sequence import DEFAULT_CHUNK, chunked, with_positions
-from sextant.session import run_folder
+from sextant.session import run_folder, ship_code
 from sextant.sources.tables import load_table
 
 N_TRAIN = 500
@@ -278,6 +278,7 @@ def fit_series(points: DataFrame, value: str = "z", history: int = HISTORY, offs
             "wx": w["wx"].tolist(), "wh": w["wh"].ravel().tolist(), "b": w["b"].tolist(),
             "wy": w["wy"].tolist(), "by": float(w["by"][0]), "train_loss": tl, "val_loss": vl}])
 
+    ship_code(points.sparkSession)
     cols = points.select("series_name", "position", "split", F.col(value).cast("double").alias(value))
     return cols.groupBy("series_name").applyInPandas(per_series, FIT_SCHEMA)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +64,28 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     """A fresh folder for one run of ``job``, under ``out_dir`` or the shared folder."""
     base = (out_dir or f"{shared_dir(spark)}/sextant").rstrip("/")
     return f"{base}/{job}/{uuid.uuid4().hex}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs with pandas steps pickle functions of this package; executors import
+    it from a zip added with ``addPyFile``, as ``--py-files`` would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="sextant-code-")
+    archive = os.path.join(folder, "sextant.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
