@@ -68,3 +68,14 @@ def sorted_preview(df: DataFrame, order: Sequence[Column], by: Sequence[Column],
 def one_row(df: DataFrame) -> DataFrame:
     """Keep a one-row result on a single partition (cheap, and ordered output)."""
     return df.coalesce(1)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the whole cluster before heavy per-row work.
+
+    A few large files can yield fewer input partitions than there are cores;
+    then rows are dealt round-robin to ``defaultParallelism`` partitions. Large
+    inputs already have enough splits and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

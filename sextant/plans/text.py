@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.functions.text import char_bigrams
-from sextant.operators.relational import top_k_per_group
+from sextant.operators.relational import spread, top_k_per_group
 from sextant.session import run_folder
 from sextant.sources.tables import load_table
 
@@ -38,27 +38,30 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_frequency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per (document, term): occurrences n and tf = n / tokens in the document."""
     # Split once into a column: an expression beside a generator is re-evaluated per generated row.
-    tokens = (docs.filter(F.col(text_col).isNotNull())
+    tokens = (spread(docs.filter(F.col(text_col).isNotNull()))
               .select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), " ", -1).alias("_toks")))
     exploded = tokens.select("doc_id", F.size("_toks").alias("_tokens"), F.explode("_toks").alias("term"))
     return (exploded.groupBy("doc_id", "term", "_tokens").agg(F.count(F.lit(1)).alias("n"))
             .select("doc_id", "term", "n", (F.col("n") / F.col("_tokens")).alias("tf")))
 
 
-def inverse_document_frequency(docs: DataFrame, tf: DataFrame | None = None,
-                               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per term: df (documents holding it as a whole token) and idf = log10(N / df), unsmoothed."""
-    if tf is None:
-        tf = term_frequency(docs, id_col, text_col)
-    n_docs = docs.filter(F.col(text_col).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    return (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+def inverse_document_frequency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per term: df (documents holding it as a whole token) and idf = log10(N / df), unsmoothed.
+
+    Each document contributes its distinct tokens once, so df is a partial
+    count per term with no shuffle of (document, term) pairs.
+    """
+    with_text = docs.filter(F.col(text_col).isNotNull())
+    n_docs = with_text.agg(F.count(F.lit(1))).scalar()
+    terms = spread(with_text).select(F.explode(F.array_distinct(F.split(F.col(text_col), " ", -1))).alias("term"))
+    return (terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
             .select("term", "df", F.log10(n_docs / F.col("df")).alias("idf")))
 
 
 def tf_idf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per (document, term): tf, idf and tfidf = tf × idf."""
     tf = term_frequency(docs, id_col, text_col)
-    idf = inverse_document_frequency(docs, tf, id_col, text_col)
+    idf = inverse_document_frequency(docs, id_col, text_col)
     return (tf.join(idf.select("term", "idf"), on="term")
             .select("doc_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
