@@ -46,8 +46,13 @@ def keep_top_keys(df: DataFrame, key: str | Sequence[str], k: int,
     """
     keys = [key] if isinstance(key, str) else list(key)
     counts = df.groupBy(*keys).agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("_n"))
-    top = top_k(counts, k, [F.col("_n").desc()] + [F.col(c).asc_nulls_first() for c in keys]).select(*keys)
-    return df.join(F.broadcast(top), on=keys, how="left_semi")
+    top = top_k(counts, k, [F.col("_n").desc()] + [F.col(c).asc_nulls_first() for c in keys])
+    top = top.select(*[F.col(c).alias(f"_top_{c}") for c in keys])
+    cond = None
+    for c in keys:
+        eq = df[c].eqNullSafe(top[f"_top_{c}"])
+        cond = eq if cond is None else cond & eq
+    return df.join(F.broadcast(top), on=cond, how="left_semi")
 
 
 def rate(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:

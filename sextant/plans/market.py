@@ -254,7 +254,7 @@ def top_tickers_yearly_stddev_job(spark: SparkSession, data_dir: str) -> DataFra
 _TOP = f"""{_DISTINCT},
 t AS (SELECT negotiation_code FROM d GROUP BY 1 ORDER BY count(*) DESC, negotiation_code ASC NULLS FIRST LIMIT 10)
 SELECT negotiation_code AS ticker, {_YEAR} AS year, {{agg}} FROM d
-WHERE negotiation_code IN (SELECT negotiation_code FROM t) GROUP BY 1, 2
+WHERE EXISTS (SELECT 1 FROM t WHERE t.negotiation_code IS NOT DISTINCT FROM d.negotiation_code) GROUP BY 1, 2
 """
 TOP_TICKERS_YEARLY_MEAN_SQL = _TOP.format(agg="avg(mean_price) AS avg_mean_price")
 TOP_TICKERS_YEARLY_STDDEV_SQL = _TOP.format(agg="stddev_samp(mean_price) AS stddev_mean_price")
