@@ -22,7 +22,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import rate
+from sextant.operators.relational import rate, spread
 from sextant.sources.tables import load_table
 
 FEATURES = ["hora", "minuto", "temp_minima", "temp_maxima", "latitude_media", "longitude_media"]
@@ -75,8 +75,8 @@ def prepare(train: DataFrame, test: DataFrame, binary: bool = False,
         train, test = train.withColumn("label", label), test.withColumn("label", label)
     model = Pipeline(stages=stages).fit(train)
     keep = [LABEL, "label", "features"]
-    train_f = model.transform(train).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    test_f = model.transform(test).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    train_f = spread(model.transform(train).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    test_f = spread(model.transform(test).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
     return train_f, test_f, model
 
 
