@@ -191,34 +191,101 @@ def window_fires(values: np.ndarray, delta: float) -> bool:
     return bool(np.any(np.abs(old - new) > eps))
 
 
+def _advance(values: np.ndarray, base: int, start: int, i: int, max_width: int, delta: float) -> int:
+    """Window start after the reading at position ``i``, given the start before it.
+
+    ``values[j - base]`` is the value at position j.
+    """
+    start = max(start, i + 1 - max_width)
+    while i - start + 1 >= 2 and window_fires(values[start - base:i - base + 1], delta):
+        start += 1
+    return start
+
+
 def adaptive_steps(values: np.ndarray, max_width: int, delta: float) -> tuple[np.ndarray, np.ndarray]:
-    """Window size and mean after each value of one source, in order."""
+    """Window size and mean after each value of one whole sequence, in order."""
     sizes = np.empty(len(values), dtype=np.int32)
     means = np.empty(len(values), dtype=float)
     start = 0
     for i in range(len(values)):
-        start = max(start, i + 1 - max_width)
-        while i - start + 1 >= 2 and window_fires(values[start:i + 1], delta):
-            start += 1
+        start = _advance(values, 0, start, i, max_width, delta)
         sizes[i] = i - start + 1
         means[i] = float(np.mean(values[start:i + 1]))
     return sizes, means
 
 
-def adaptive_window_mean(raw: DataFrame, max_width: int = DEFAULT_WIDTH, delta: float = DEFAULT_DELTA) -> DataFrame:
+TRANSITION_SCHEMA = "source string, _chunk long, entry long, exit long"
+ENTRY_SCHEMA = "source string, _chunk long, entry long"
+
+
+def _chunk_arrays(pdf: pd.DataFrame):
+    pdf = pdf.sort_values("pos")
+    pos = pdf["pos"].to_numpy(dtype=np.int64)
+    home = pdf["_home"].to_numpy(dtype=bool)
+    return pdf, pos, home, pdf["value"].to_numpy(dtype=float)
+
+
+def adaptive_window_mean(raw: DataFrame, max_width: int = DEFAULT_WIDTH, delta: float = DEFAULT_DELTA,
+                         chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Per reading, the size and mean of a window that sheds its oldest values while they drift.
 
-    The window carries state from one reading to the next, so each source is
-    processed in seq order in one pandas call; sources run in parallel.
+    The only state carried from one reading to the next is the window's start,
+    which always lies within the last ``max_width`` positions. So each chunk
+    of a source (with ``max_width - 1`` context rows before it) is run from
+    every possible start state, tracking the distinct states (they merge within
+    a few windows); the small tables of entry and exit states are chained per
+    source in chunk order; and each chunk is replayed from its true entry
+    state. Exact, and a long source is spread over many tasks.
     """
-    def per_source(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        sizes, means = adaptive_steps(pdf["value"].to_numpy(dtype=float), max_width, delta)
-        return pd.DataFrame({"source": pdf["source"].to_numpy(), "seq": pdf["seq"].to_numpy(),
+    ship_code(raw.sparkSession)
+    pos = with_positions(readings(raw), "source", "seq")
+    parts = chunked(pos.select("source", "seq", "pos", "value"), before=max_width - 1, chunk=chunk)
+
+    def transitions(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, p, home, vals = _chunk_arrays(pdf)
+        if not home.any():
+            return pd.DataFrame(columns=["source", "_chunk", "entry", "exit"])
+        first = int(p[home][0])
+        last = int(p[home][-1])
+        base = int(p[0])
+        entries = [0] if first == 0 else list(range(first - max_width + 1, first))
+        states = {e: e for e in entries}
+        for i in range(first, last + 1):
+            moved = {}
+            for s in set(states.values()):
+                moved[s] = _advance(vals, base, s, i, max_width, delta)
+            states = {e: moved[s] for e, s in states.items()}
+        return pd.DataFrame({"source": pdf["source"].iloc[0], "_chunk": int(pdf["_chunk"].iloc[0]),
+                             "entry": list(states), "exit": list(states.values())})
+
+    def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
+        table = {(int(c), int(e)): int(x) for c, e, x in zip(pdf["_chunk"], pdf["entry"], pdf["exit"])}
+        chunks = sorted({c for c, _ in table})
+        out, state = [], 0
+        for c in chunks:
+            entry = state if c == 0 else max(state, c * chunk - max_width + 1)
+            out.append((c, entry))
+            state = table[(c, entry)]
+        return pd.DataFrame({"source": pdf["source"].iloc[0], "_chunk": [c for c, _ in out],
+                             "entry": [e for _, e in out]})
+
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, p, home, vals = _chunk_arrays(pdf)
+        base, state = int(p[0]), int(pdf["entry"].iloc[0])
+        keep = np.flatnonzero(home)
+        sizes = np.empty(len(keep), dtype=np.int32)
+        means = np.empty(len(keep), dtype=float)
+        for out, k in enumerate(keep):
+            i = int(p[k])
+            state = _advance(vals, base, state, i, max_width, delta)
+            sizes[out] = i - state + 1
+            means[out] = float(np.mean(vals[state - base:i - base + 1]))
+        return pd.DataFrame({"source": pdf["source"].iloc[0], "seq": pdf["seq"].to_numpy()[keep],
                              "window_size": sizes, "window_mean": means})
 
-    ship_code(raw.sparkSession)
-    return readings(raw).select("source", "seq", "value").groupBy("source").applyInPandas(per_source, ADAPTIVE_SCHEMA)
+    trans = parts.groupBy("source", "_chunk").applyInPandas(transitions, TRANSITION_SCHEMA)
+    entries = trans.groupBy("source").applyInPandas(stitch, ENTRY_SCHEMA)
+    return parts.join(entries, on=["source", "_chunk"]).groupBy("source", "_chunk").applyInPandas(emit, ADAPTIVE_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs

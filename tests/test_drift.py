@@ -90,11 +90,12 @@ def _brute_adaptive(values, max_width, delta):
     return out
 
 
-def test_adaptive_window_brute_force(spark):
+@pytest.mark.parametrize("chunk", [1 << 17, 40, 33])
+def test_adaptive_window_brute_force(spark, chunk):
     rnd = random.Random(7)
     noisy = [min(1.0, max(0.0, rnd.gauss(0.2 if i < 90 else 0.8, 0.1))) for i in range(200)]
     series = {"s3": S3, "noisy": noisy}
-    got = drift.adaptive_window_mean(_frame(spark, series), max_width=32).collect()
+    got = drift.adaptive_window_mean(_frame(spark, series), max_width=32, chunk=chunk).collect()
     by = {(r["source"], r["seq"]): (r["window_size"], r["window_mean"]) for r in got}
     for name, vals in series.items():
         expected = _brute_adaptive(vals, 32, 0.05)
