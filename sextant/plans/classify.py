@@ -14,11 +14,13 @@ and per-class F1 weighted by the actual class counts, which is what Spark's
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -190,13 +192,17 @@ def alert_classifier_comparison(train: DataFrame, test: DataFrame, specs=BINARY_
 
 
 def _sweep(train: DataFrame, test: DataFrame, kind: str, values: Sequence[int], param: str,
-           positive: str = ALERT) -> DataFrame:
+           positive: str = ALERT, parallelism: int = 4) -> DataFrame:
+    """Fit one model per parameter value (several fits in flight at once) and score them all in one pass."""
     train_f, test_f, _ = prepare(train, test, binary=True, positive=positive)
-    frames = []
-    for v in values:
-        est = estimator(kind, size=v if kind == "random_forest" else None,
-                        max_depth=v if kind == "decision_tree" else 5)
-        frames.append(est.fit(train_f).transform(test_f).select(F.lit(v).cast("int").alias(param), "label", "prediction"))
+    est = estimator(kind, size=1 if kind == "random_forest" else None)
+    grid_param = est.numTrees if kind == "random_forest" else est.maxDepth
+    maps = ParamGridBuilder().addGrid(grid_param, list(values)).build()
+    fits = est.fitMultiple(train_f, maps)
+    with ThreadPool(processes=max(1, min(parallelism, len(maps)))) as pool:
+        models = dict(pool.imap_unordered(lambda _: next(fits), range(len(maps))))
+    frames = [models[i].transform(test_f).select(F.lit(v).cast("int").alias(param), "label", "prediction")
+              for i, v in enumerate(values)]
     scored = frames[0]
     for f in frames[1:]:
         scored = scored.unionByName(f)
