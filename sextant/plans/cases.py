@@ -400,6 +400,59 @@ FROM p WHERE day IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def city_weekly_positives(raw: DataFrame) -> DataFrame:
+    """Positive notifications per stored (state, city) and ISO week: every city's weekly curve."""
+    day = iso_date_prefix(F.col("data_notificacao"))
+    kept = distinct_rows(raw.filter(_positive() & day.isNotNull()))
+    return (kept.groupBy("estado", "municipio", iso_year(day).alias("iso_year"), iso_week(day).alias("iso_week"))
+            .agg(F.count(F.lit(1)).alias("positives")))
+
+
+def city_weekly_positives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_weekly_positives(notifications(spark, data_dir))
+
+
+CITY_WEEKLY_POSITIVES_SQL = f"""{_DISTINCT},
+p AS (SELECT estado, municipio, {_NOTIFIED} AS day FROM d WHERE resultado_teste = 'Positivo')
+SELECT estado, municipio, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(weekofyear(day) AS INTEGER) AS iso_week,
+       count(*) AS positives
+FROM p WHERE day IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def symptom_positivity(raw: DataFrame, min_notifications: int = 1) -> DataFrame:
+    """Per symptom: notifications with a known result naming it, positives among them, and their share.
+
+    Symptoms are cleaned as in the symptom rankings; a symptom named twice in
+    one notification counts once for it.
+    """
+    tested = distinct_rows(raw.filter(is_known(F.col("resultado_teste"))))
+    cleaned = F.array_distinct(F.filter(
+        F.transform(F.split(blank_to_null(F.col("sintomas")), ",", -1), strip_lower), lambda x: x != ""))
+    items = tested.select("resultado_teste", F.explode(cleaned).alias("symptom"))
+    counts = items.groupBy("symptom").agg(F.count(F.lit(1)).alias("notifications"),
+                                          F.count_if(F.col("resultado_teste") == POSITIVE).alias("positives"))
+    return (counts.filter(F.col("notifications") >= min_notifications)
+            .withColumn("positive_share", rate(F.col("positives"), F.col("notifications")))
+            .orderBy(F.col("notifications").desc(), "symptom"))
+
+
+def symptom_positivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return symptom_positivity(notifications(spark, data_dir))
+
+
+SYMPTOM_POSITIVITY_SQL = f"""{_DISTINCT},
+r AS (SELECT row_number() OVER () AS rid, * FROM d
+      WHERE resultado_teste IS NOT NULL AND resultado_teste NOT IN ('Null', '')),
+s AS (SELECT DISTINCT rid, resultado_teste,
+             lower(regexp_replace(unnest(string_split(sintomas, ',')), '^\\s+|\\s+$', '', 'g')) AS symptom
+      FROM r WHERE sintomas IS NOT NULL AND sintomas NOT IN ('Null', ''))
+SELECT symptom, count(*) AS notifications, count(*) FILTER (WHERE resultado_teste = 'Positivo') AS positives,
+       CAST(count(*) FILTER (WHERE resultado_teste = 'Positivo') AS DOUBLE) / count(*) AS positive_share
+FROM s WHERE symptom <> '' GROUP BY symptom
+"""
+
+
 def _busiest_weekday(rows: DataFrame, count_name: str) -> DataFrame:
     day = iso_date_prefix(F.col("data_teste"))
     kept = distinct_rows(rows.filter(day.isNotNull()))

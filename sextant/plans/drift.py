@@ -166,6 +166,27 @@ def drift_alarm_summary(raw: DataFrame, width: int = DEFAULT_WIDTH, delta: float
     )
 
 
+def drift_episodes(raw: DataFrame, width: int = DEFAULT_WIDTH, delta: float = DEFAULT_DELTA) -> DataFrame:
+    """Runs of consecutive flagged readings per source: first and last seq and time, and length.
+
+    Flagged readings are numbered again among themselves (with the same
+    bucketed numbering, so no source is one task); within a run, position
+    minus that number is constant and names the run.
+    """
+    alarms = flag_drift(readings(raw), width, delta).filter("drift").select("source", "seq", "event_time",
+                                                                             F.col("pos").alias("_p"))
+    ranked = with_positions(alarms, "source", "_p", pos_col="_r")
+    return (ranked.groupBy("source", (F.col("_p") - F.col("_r")).alias("_run"))
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                 F.count(F.lit(1)).alias("n_readings"),
+                 F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+            .drop("_run"))
+
+
+def drift_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift_episodes(load_table(spark, data_dir, "signal_readings"))
+
+
 # ---------------------------------------------------------------- adaptive window
 
 ADAPTIVE_SCHEMA = T.StructType([
@@ -326,6 +347,15 @@ SELECT source, seq, CAST(n0 AS INTEGER) AS n0, CAST(n1 AS INTEGER) AS n1, mean_o
 DRIFT_DETECTION_SQL = f"""{_CUTS}
 SELECT DISTINCT source, seq, event_time FROM s WHERE abs(mean_old - mean_new) > eps
 """
+DRIFT_EPISODES_SQL = f"""{_CUTS},
+a AS (SELECT DISTINCT source, seq, event_time FROM s WHERE abs(mean_old - mean_new) > eps),
+p AS (SELECT source, seq, row_number() OVER (PARTITION BY source ORDER BY seq) AS pos FROM r),
+g AS (SELECT a.*, p.pos - row_number() OVER (PARTITION BY a.source ORDER BY a.seq) AS run
+      FROM a JOIN p USING (source, seq))
+SELECT source, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_readings,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM g GROUP BY source, run
+"""
 DRIFT_ALARM_SUMMARY_SQL = f"""{_CUTS},
 a AS (SELECT DISTINCT source, seq FROM s WHERE abs(mean_old - mean_new) > eps)
 SELECT r.source, count(*) AS n_readings, count(a.seq) AS n_alarms, min(a.seq) AS first_alarm_seq,
