@@ -17,6 +17,8 @@ running sums form an array, and each mean is a difference of two entries.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -197,19 +199,24 @@ ADAPTIVE_SCHEMA = T.StructType([
 ])
 
 
+@lru_cache(maxsize=4096)
+def _cut_table(n: int, delta: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Part sizes n0, n1 and thresholds eps of every cut of an n-value window."""
+    n0 = np.arange(1, n, dtype=float)
+    n1 = n - n0
+    eps = np.sqrt(np.log(4.0 * n / delta) / (2.0 * (2.0 / (1.0 / n0 + 1.0 / n1))))
+    return n0, n1, eps
+
+
 def window_fires(values: np.ndarray, delta: float) -> bool:
     """True when some cut of ``values`` (oldest first) flags drift."""
     n = len(values)
     if n < 2:
         return False
+    n0, n1, eps = _cut_table(n, delta)
     prefix = np.cumsum(values)
-    n0 = np.arange(1, n, dtype=float)
-    n1 = n - n0
-    old = prefix[:-1] / n0
-    new = (prefix[-1] - prefix[:-1]) / n1
-    m = 2.0 / (1.0 / n0 + 1.0 / n1)
-    eps = np.sqrt(np.log(4.0 * n / delta) / (2.0 * m))
-    return bool(np.any(np.abs(old - new) > eps))
+    head = prefix[:-1]
+    return bool(np.any(np.abs(head / n0 - (prefix[-1] - head) / n1) > eps))
 
 
 def _advance(values: np.ndarray, base: int, start: int, i: int, max_width: int, delta: float) -> int:
