@@ -143,6 +143,7 @@ def repair_encoding_report(raw: DataFrame, columns: list[str] = REPAIR_COLUMNS)
 
 
 def notifications_repair_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place names stored as UTF-8 read as Latin-1, per column, with the repair and its distinct-row count."""
     return repair_encoding_report(notifications(spark, data_dir))
 
 

@@ -224,6 +224,7 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sensor_classifier_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and weighted F1 of a decision tree and forests of 5 and 100 trees."""
     return compare_classifiers(*_tables(spark, data_dir))
 
 

@@ -353,26 +353,32 @@ def training_history(weights: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def price_series_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean dated series per sheet from the raw spreadsheet export."""
     return load_series(price_sheet(spark, data_dir))
 
 
 def series_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point count and summary statistics of every price series."""
     return series_summary(load_series(price_sheet(spark, data_dir)))
 
 
 def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' points with their date rank and train/validation split."""
     return chronological_split(load_series(price_sheet(spark, data_dir)))
 
 
 def standardize_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point z-scored with its series' training mean and population deviation."""
     return standardized_points(price_sheet(spark, data_dir)).select("series_name", "ts", "position", "split", "z")
 
 
 def supervised_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised history windows of every series with their labels, kept within one split."""
     return supervised_windows(standardized_points(price_sheet(spark, data_dir)))
 
 
 def baseline_forecast_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: MAE of predicting each validation window's label by its history mean."""
     return baseline_error(supervised_windows(standardized_points(price_sheet(spark, data_dir)), with_mean=True))
 
 
@@ -390,14 +396,17 @@ def _forecast_job(spark: SparkSession, data_dir: str, raw_scale: bool, out_dir:
 
 
 def price_forecast_rnn_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per series: validation MAE of a 4-unit tanh RNN beside the mean-of-history baseline."""
     return _forecast_job(spark, data_dir, False, out_dir, "price_forecast_rnn")
 
 
 def raw_scale_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As price_forecast_rnn on unscaled prices: 20-point histories, 8 ReLU units."""
     return _forecast_job(spark, data_dir, True, out_dir, "raw_scale_forecast")
 
 
 def forecast_training_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation loss per epoch of each series' recurrent forecaster."""
     points = standardized_points(price_sheet(spark, data_dir))
     return training_history(fit_series(points))
 
