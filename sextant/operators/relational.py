@@ -70,11 +70,6 @@ def sorted_preview(df: DataFrame, order: Sequence[Column], by: Sequence[Column],
     return df.orderBy(*order).limit(n).orderBy(*by)
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """Keep a one-row result on a single partition (cheap, and ordered output)."""
-    return df.coalesce(1)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the whole cluster before heavy per-row work.
 

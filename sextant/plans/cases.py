@@ -15,7 +15,7 @@ a DuckDB statement (``*_SQL``) over the raw tables that states the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.dates import iso_date_prefix, iso_week, iso_year, weekday, weekday_name
@@ -514,14 +514,14 @@ WHERE evolucao_caso = 'Óbito' AND {_AGE} IS NOT NULL GROUP BY 1
 def death_share_by_age(raw: DataFrame) -> DataFrame:
     """Per age with a death: its share of all deaths, and its own death rate.
 
-    The share's denominator comes from a window over the small per-age
-    aggregate, not from a second pass or a cross join.
+    The share's denominator is a scalar subquery over the per-age aggregate
+    (computed once and inlined as a value), not a cross join.
     """
     kept = distinct_rows(raw.filter(_age().isNotNull()))
     per_age = (kept.groupBy(_age().alias("age"))
                .agg(F.count_if(F.col("evolucao_caso") == DEATH).alias("deaths"), F.count(F.lit(1)).alias("notifications"))
                .filter(F.col("deaths") > 0))
-    total = F.sum("deaths").over(Window.partitionBy())
+    total = per_age.agg(F.sum("deaths")).scalar()
     return (per_age.select(
         "age", "deaths",
         rate(F.col("deaths"), total, 100.0).alias("share_pct"),

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import distinct_rows, keep_top_keys, top_k_per_group
+from sextant.operators.relational import distinct_rows, keep_top_keys, sorted_preview, top_k_per_group, with_row_id
 from sextant.operators.sequence import chunked, with_positions
 
 
@@ -55,3 +55,14 @@ def test_top_k_per_group(spark):
 def test_distinct_rows_treats_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a")], "a int, b string")
     assert distinct_rows(df).count() == 3
+
+
+def test_row_ids_are_unique(spark):
+    df = with_row_id(spark.range(0, 1000, 1, 7).select(F.lit(1).alias("x"))).persist()
+    assert df.select("id").distinct().count() == 1000
+
+
+def test_sorted_preview_limits_before_sorting(spark):
+    df = spark.createDataFrame([(1, "d"), (2, "a"), (3, None), (4, "b"), (5, "c"), (6, "0")], "o int, t string")
+    got = [r.o for r in sorted_preview(df, [F.col("o")], [F.col("t").asc_nulls_last()], n=4).collect()]
+    assert got == [2, 4, 1, 3]
