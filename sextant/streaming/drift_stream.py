@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sextant.plans.drift import DEFAULT_DELTA, DEFAULT_WIDTH
+from sextant.plans.drift import DEFAULT_DELTA, DEFAULT_WIDTH, cut_flags
 from sextant.session import ship_code
 
 STATE_SCHEMA = T.StructType([
@@ -48,22 +48,14 @@ ALARM_SCHEMA = T.StructType([
 
 def window_flags(values: np.ndarray, n_context: int, width: int, delta: float) -> np.ndarray:
     """Drift flags of ``values[n_context:]``, each over the trailing window of ``width`` values."""
-    flags = np.zeros(len(values) - n_context, dtype=bool)
     prefix = np.concatenate([[0.0], np.cumsum(values)])
-    for out, i in enumerate(range(n_context, len(values))):
-        start = max(0, i - width + 1)
-        n = i - start + 1
-        if n < 2:
-            continue
-        n0 = np.arange(1, n, dtype=float)
-        n1 = n - n0
-        cut = prefix[start + 1:i + 1]
-        old = (cut - prefix[start]) / n0
-        new = (prefix[i + 1] - cut) / n1
-        m = 2.0 / (1.0 / n0 + 1.0 / n1)
-        eps = np.sqrt(np.log(4.0 * n / delta) / (2.0 * m))
-        flags[out] = bool(np.any(np.abs(old - new) > eps))
-    return flags
+    i = np.arange(n_context, len(values))
+    start = np.maximum(0, i - width + 1)
+    n = i - start + 1
+    cols = np.arange(width + 1)
+    idx = np.minimum(start[:, None] + cols[None, :], len(prefix) - 1)
+    sums = np.where(cols[None, :] <= n[:, None], prefix[idx], np.nan)
+    return cut_flags(sums, n, width, delta)
 
 
 def _drift_state_fn(width: int, delta: float):
