@@ -79,3 +79,20 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def merge_snapshots(frames: Sequence[DataFrame], key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Append snapshots (earlier frames have priority) and keep one row per key.
+
+    The winner per key is the row with the highest (priority, *order); it is a
+    ``max_by`` per key, so repeated versions collapse map-side before the shuffle.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    tagged = None
+    for rank, frame in enumerate(frames):
+        part = frame.withColumn("_priority", F.lit(len(frames) - rank))
+        tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+    cols = [c for c in tagged.columns if c != "_priority"]
+    best = tagged.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
+                                              F.struct(F.col("_priority"), *order)).alias("_best"))
+    return best.select(*[F.col("_best").getField(c).alias(c) for c in cols])

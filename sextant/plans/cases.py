@@ -581,12 +581,13 @@ OLDEST_POSITIVE_AGE_SQL = _POS_WOMEN.format(agg=f"max({_AGE}) AS max_age")
 MEAN_POSITIVE_AGE_SQL = _POS_WOMEN.format(agg=f"count({_AGE}) AS n_with_age, avg({_AGE}) AS mean_age")
 
 
-def female_fatality_rate_by_state(raw: DataFrame, sex: str = FEMALE) -> DataFrame:
-    """Per state: positive cases of one sex, their deaths and 100 × deaths / cases."""
+def female_fatality_rate_by_state(raw: DataFrame, sex: str = FEMALE, k: int | None = None) -> DataFrame:
+    """Per state: positive cases of one sex, their deaths and 100 × deaths / cases; highest first (top ``k``)."""
     per_state = (_positive_of_sex(raw, sex).groupBy("estado")
                  .agg(F.count(F.lit(1)).alias("cases"), F.count_if(F.col("evolucao_caso") == DEATH).alias("deaths")))
-    return (per_state.withColumn("rate_pct", rate(F.col("deaths"), F.col("cases"), 100.0))
-            .orderBy(F.col("rate_pct").desc(), F.col("estado").asc_nulls_first()))
+    ranked = per_state.withColumn("rate_pct", rate(F.col("deaths"), F.col("cases"), 100.0))
+    order = [F.col("rate_pct").desc(), F.col("estado").asc_nulls_first()]
+    return ranked.orderBy(*order) if k is None else top_k(ranked, k, order)
 
 
 def female_fatality_rate_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -638,12 +639,17 @@ WHERE estado = 'PARANÁ' AND resultado_teste = 'Positivo' AND municipio NOT IN (
 """
 
 
-def cities_without_positives(raw: DataFrame, municipalities: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+def cities_without_positives(raw: DataFrame, municipalities: DataFrame | int, state: str = DEFAULT_STATE) -> DataFrame:
     """Listed cities of a state that no positive notification names.
 
     An anti join of the state's list against the cities with a positive;
     adaptive execution broadcasts whichever side its measured size allows.
     """
+    if isinstance(municipalities, int):
+        # A known number of cities, without a list: subtract the cities that have a positive.
+        found = cities_with_positives(raw, state)
+        return found.select("state", F.lit(municipalities).cast("long").alias("cities_in_state"),
+                            (F.lit(municipalities) - F.col("n_cities")).alias("cities_without_positive"))
     listed = municipalities.filter(F.col("estado") == state).select("municipio")
     positive_cities = (raw.filter((F.col("estado") == state) & _positive()).select("municipio").distinct()
                        .withColumn("_has_positive", F.lit(True)))

@@ -115,9 +115,23 @@ def supervised_windows(points: DataFrame, value: str = "z", history: int = HISTO
     return f.filter(ok).select(*cols)
 
 
-def baseline_error(windows: DataFrame) -> DataFrame:
+def sample_windows(windows: DataFrame, stride: int = 1, limit: int | None = None) -> DataFrame:
+    """Every ``stride``-th window of each series in anchor order, at most ``limit`` of them.
+
+    ``stride=64, limit=10`` takes the first window of each of ten batches of 64.
+    """
+    if stride == 1 and limit is None:
+        return windows
+    ranked = with_positions(windows, "series_name", "anchor", pos_col="_rank")
+    keep = F.col("_rank") % stride == 0
+    if limit is not None:
+        keep = keep & (F.col("_rank") < stride * limit)
+    return ranked.filter(keep).drop("_rank")
+
+
+def baseline_error(windows: DataFrame, stride: int = 1, limit: int | None = None) -> DataFrame:
     """Per series: validation windows, MAE of predicting the history mean, and 1 - MAE."""
-    val = windows.filter(F.col("split") == "validation")
+    val = sample_windows(windows.filter(F.col("split") == "validation"), stride, limit)
     return val.groupBy("series_name").agg(
         F.count(F.lit(1)).alias("n_windows"),
         F.avg(F.abs(F.col("label") - F.col("history_mean"))).alias("mae")

@@ -66,16 +66,42 @@ def tf_idf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             .select("doc_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
 
-def term_scores(docs: DataFrame, terms: list[str] = EXAMPLE_TERMS,
+def substring_document_frequency(docs: DataFrame, terms: list[str], id_col: str = "doc_id",
+                                 text_col: str = "text") -> DataFrame:
+    """Per listed term: documents having a token that contains it, and idf = log10(N / df).
+
+    The term list is exploded per document (no join); a term found nowhere has
+    df 0 and a NULL idf.
+    """
+    chosen = sorted(set(terms))
+    with_text = docs.filter(F.col(text_col).isNotNull())
+    n_docs = with_text.agg(F.count(F.lit(1))).scalar()
+    pairs = spread(with_text).select(F.split(F.col(text_col), " ", -1).alias("_toks"),
+                                     F.explode(F.array(*[F.lit(t) for t in chosen]).cast("array<string>")).alias("term"))
+    hits = pairs.select("term", F.exists("_toks", lambda tok: F.instr(tok, F.col("term")) > 0).alias("_hit"))
+    df = hits.groupBy("term").agg(F.count_if("_hit").alias("df"))
+    return df.select("term", "df", F.when(F.col("df") > 0, F.log10(n_docs / F.col("df"))).alias("idf"))
+
+
+def term_scores(docs: DataFrame, terms: list[str] = EXAMPLE_TERMS, match: str = "token",
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """TF-IDF of chosen terms in every document with text; 0 where the term is absent.
 
-    Every (document, term) row comes from exploding the term list per
-    document, so no cross join is planned; the weights of the listed terms
-    then join on (document, term).
+    ``match='substring'`` counts a document toward a term's document frequency
+    when one of its tokens contains the term, as the worked example does; tf
+    always counts whole tokens. Every (document, term) row comes from exploding
+    the term list per document, so no cross join is planned; the weights of
+    the listed terms then join on (document, term).
     """
     chosen = sorted(set(terms))
-    weights = tf_idf(docs, id_col, text_col).filter(F.col("term").isin(*chosen)).select("doc_id", "term", "tfidf")
+    if match == "token":
+        weights = tf_idf(docs, id_col, text_col).filter(F.col("term").isin(*chosen)).select("doc_id", "term", "tfidf")
+    elif match == "substring":
+        idf = substring_document_frequency(docs, chosen, id_col, text_col).select("term", "idf")
+        weights = (term_frequency(docs, id_col, text_col).filter(F.col("term").isin(*chosen))
+                   .join(idf, on="term").select("doc_id", "term", (F.col("tf") * F.col("idf")).alias("tfidf")))
+    else:
+        raise ValueError(f"match must be 'token' or 'substring', not {match!r}")
     grid = (docs.filter(F.col(text_col).isNotNull())
             .select(F.col(id_col).alias("doc_id"),
                     F.explode(F.array(*[F.lit(t) for t in chosen]).cast("array<string>")).alias("term")))

@@ -96,3 +96,12 @@ def test_rnn_beats_history_mean_on_a_sine_wave(spark):
 def test_report_on_stored_sheet(spark, sf_dir):
     out = forecast.price_forecast_rnn_job(spark, sf_dir).collect()
     assert out and all(r["val_mae"] >= 0 and r["n_train_windows"] > 0 for r in out)
+
+
+def test_sampled_windows_take_every_stride(spark):
+    sheet = _sheet(spark, {"a": list(np.sin(np.arange(700) / 7.0) + 2.0)})
+    w = forecast.supervised_windows(forecast.standardized_points(sheet), with_mean=True)
+    val = w.filter(F.col("split") == "validation")
+    anchors = sorted(r.anchor for r in forecast.sample_windows(val, stride=16, limit=3).collect())
+    assert anchors == [600, 616, 632]
+    assert forecast.baseline_error(w, stride=16, limit=3).first()["n_windows"] == 3

@@ -66,3 +66,18 @@ def test_sorted_preview_limits_before_sorting(spark):
     df = spark.createDataFrame([(1, "d"), (2, "a"), (3, None), (4, "b"), (5, "c"), (6, "0")], "o int, t string")
     got = [r.o for r in sorted_preview(df, [F.col("o")], [F.col("t").asc_nulls_last()], n=4).collect()]
     assert got == [2, 4, 1, 3]
+
+
+def test_array_mode_prefers_the_earliest_on_ties(spark):
+    from sextant.functions.arrays import array_mode
+    df = spark.createDataFrame([([2.0, 1.0, 1.0],), ([3.0, 1.0, 2.0],), ([],), ([5.0, 2.0, 2.0, 5.0],)],
+                               "a array<double>")
+    assert [r[0] for r in df.select(array_mode(F.col("a"))).collect()] == [1.0, 3.0, None, 5.0]
+
+
+def test_merge_snapshots_priority_then_order(spark):
+    from sextant.operators.relational import merge_snapshots
+    recent = spark.createDataFrame([(1, 5, "r1"), (2, 1, "r2")], "id int, updated int, v string")
+    full = spark.createDataFrame([(1, 9, "f1"), (3, 2, "f3"), (3, 4, "f3b")], "id int, updated int, v string")
+    got = {r.id: r.v for r in merge_snapshots([recent, full], "id", [F.col("updated")]).collect()}
+    assert got == {1: "r1", 2: "r2", 3: "f3b"}
