@@ -9,6 +9,7 @@ changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 33 text fields of a case notification, in the file's field order.
@@ -156,3 +157,21 @@ def sql_over_views(spark: SparkSession, sql: str, tables: dict[str, DataFrame])
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def read_sheet_series(spark: SparkSession, path: str, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Read a spreadsheet CSV export holding (date, price) column pairs side by side.
+
+    Returns the long sheet shape ``(series_name, row_no, date_text, price_text)``
+    that ``plans.forecast.load_series`` takes: one row per series and line, all
+    text as stored. ``row_no`` follows the line order and is 1 on the first data
+    line (the leftover header line of such exports, which ``load_series``
+    drops); later lines have larger numbers, not necessarily consecutive.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    lines = raw.withColumn("_line", F.monotonically_increasing_id())
+    first = lines.agg(F.min("_line")).scalar()
+    cells = F.array(*[F.struct(F.lit(name).alias("series_name"), F.col(d).alias("date_text"),
+                               F.col(v).alias("price_text")) for name, (d, v) in pairs.items()])
+    return lines.select((F.col("_line") - first + 1).alias("row_no"), F.inline(cells)) \
+        .select("series_name", "row_no", "date_text", "price_text")

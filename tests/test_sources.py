@@ -81,3 +81,21 @@ def test_latin1_repair(spark):
     df = spark.createDataFrame([("PARANÃ\x81",), ("PARANÁ",), ("ACRE",), (None,)], "s string")
     got = [(r[0], r[1]) for r in df.select(latin1_repair(F.col("s")), repair_encoding(F.col("s"))).collect()]
     assert got == [("PARANÁ", "PARANÁ"), (None, "PARANÁ"), (None, "ACRE"), (None, None)]
+
+
+def test_sheet_export_pairs_become_series(spark, scratch):
+    from sextant.plans import forecast
+    folder = os.path.join(scratch, "sheet")
+    os.makedirs(folder)
+    # A made-up two-series export: a leftover header line, a blank price, a repeated date.
+    lines = ["AAA,,BBB,,Unnamed",
+             "Data,Último,Data,Último,",
+             "02/01/2020,\"10,5\",02/01/2020,\"3,25\",",
+             "03/01/2020,\"11,0\",03/01/2020,-,",
+             "03/01/2020,\"11,5\",06/01/2020,\"3,5\","]
+    with open(os.path.join(folder, "sheet.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    sheet = tables.read_sheet_series(spark, folder, {"AAA": ("AAA", "_c1"), "BBB": ("BBB", "_c3")})
+    got = sorted((r.series_name, str(r.ts), r.value) for r in forecast.load_series(sheet).collect())
+    assert got == [("AAA", "2020-01-02", 10.5), ("AAA", "2020-01-03", 11.5),
+                   ("BBB", "2020-01-02", 3.25), ("BBB", "2020-01-06", 3.5)]
