@@ -66,7 +66,9 @@ def series_summary(series: DataFrame) -> DataFrame:
 
 def chronological_split(series: DataFrame, n_train: int = N_TRAIN) -> DataFrame:
     """0-based date rank per series; the first ``n_train`` points train, the rest validate."""
-    pos = with_positions(series.withColumn("_day", F.unix_date("ts")), "series_name", "_day", pos_col="position")
+    # Daily points: buckets of 1024 days hold at most 1024 rows each, so a long series spreads over tasks.
+    pos = with_positions(series.withColumn("_day", F.unix_date("ts")), "series_name", "_day", pos_col="position",
+                         bucket_span=1024)
     return pos.select("series_name", "ts", F.col("position").cast("int").alias("position"), "value",
                       F.when(F.col("position") < n_train, "train").otherwise("validation").alias("split"))
 
