@@ -119,6 +119,46 @@ FROM d WHERE {_NOTIFIED} IS NOT NULL
 """
 
 
+QUALITY_DATE_FIELDS = ["data_notificacao", "data_inicio_sintomas", "data_teste", "data_encerramento"]
+
+
+def notification_field_quality(raw: DataFrame) -> DataFrame:
+    """Per parsed field (the four dates and the age): missing, unusable and usable values among distinct rows.
+
+    Missing is NULL, 'Null' or empty; unusable is present text that does not
+    parse (not a real yyyy-MM-dd date, or not digits for the age). One pass
+    over the distinct rows computes every count.
+    """
+    fields = [(f, iso_date_prefix(F.col(f))) for f in QUALITY_DATE_FIELDS] + [("idade", _age())]
+    aggs = []
+    for name, parsed in fields:
+        present = is_known(F.col(name))
+        aggs += [F.count_if(~F.coalesce(present, F.lit(False))).alias(f"{name}__missing"),
+                 F.count_if(present & parsed.isNull()).alias(f"{name}__unusable"),
+                 F.count_if(present & parsed.isNotNull()).alias(f"{name}__usable")]
+    counts = distinct_rows(raw).agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"{name}__missing").alias("missing"),
+                                        F.col(f"{name}__unusable").alias("unusable"),
+                                        F.col(f"{name}__usable").alias("usable")) for name, _ in fields]))
+    return counts.select(rows.alias("q")).select("q.*")
+
+
+def notification_field_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return notification_field_quality(notifications(spark, data_dir))
+
+
+def _duck_quality(field: str, parsed: str) -> str:
+    present = f"({field} IS NOT NULL AND {field} NOT IN ('Null', ''))"
+    return (f"SELECT '{field}' AS field, count(*) FILTER (WHERE NOT coalesce({present}, FALSE)) AS missing, "
+            f"count(*) FILTER (WHERE {present} AND {parsed} IS NULL) AS unusable, "
+            f"count(*) FILTER (WHERE {present} AND {parsed} IS NOT NULL) AS usable FROM d")
+
+
+NOTIFICATION_FIELD_QUALITY_SQL = _DISTINCT + "\n" + "\nUNION ALL\n".join(
+    [_duck_quality(f, f"TRY_CAST(try_strptime(substr({f}, 1, 10), '%Y-%m-%d') AS DATE)") for f in QUALITY_DATE_FIELDS]
+    + [_duck_quality("idade", _AGE)])
+
+
 # ---------------------------------------------------------------- place names
 
 REPAIR_COLUMNS = ["estado", "municipio", "bairro", "municipio_notificacao"]
