@@ -4,8 +4,9 @@ Raw API pages arrive as a file stream. Each micro-batch is prepared like the
 consolidated table (record occurrences that name a company, company columns,
 timestamps, cleaned names) and merged with the current version by engagement
 id: the greater lastUpdated wins, and on equal lastUpdated the later arrival
-(fetched_at, extract_id, page_no, position) wins. The merge is a ``max_by``
-per id over the union of the current version and the batch.
+(fetched_at, extract_id, page_no, position) wins. Ids in the batch are
+decided by a ``max_by`` over their current row and the batch; other rows are
+carried over unchanged.
 
 Each batch writes a new table version numbered by its batch id
 (``sources.versions``), so readers always see whole versions. A batch whose
@@ -44,14 +45,28 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, pages: DataFrame, batch_id: int, table_root: str) -> bool:
-    """Merge one batch of pages into the table; False when the batch was already merged."""
+    """Merge one batch of pages into the table; False when the batch was already merged.
+
+    Only ids present in the batch are re-decided: current rows of those ids
+    meet the batch in a ``max_by`` per id, and every other current row passes
+    through an anti join against the batch's id list unchanged. The current
+    table is scanned and rewritten, and shuffled only when the batch's id list
+    is too large for adaptive execution to broadcast.
+    """
     current = latest_version(spark, table_root)
     if current is not None and current[0] >= batch_id:
         return False
-    incoming = prepare_batch(pages)
-    if current is not None:
-        incoming = spark.read.parquet(current[1]).unionByName(incoming)
-    write_version(newest_versions(incoming), table_root, batch_id)
+    incoming = newest_versions(prepare_batch(pages))
+    if current is None:
+        merged = incoming
+    else:
+        table = spark.read.parquet(current[1])
+        ids = incoming.select(F.col("engagement_id").alias("_id"))
+        same = table["engagement_id"].eqNullSafe(ids["_id"])
+        untouched = table.join(ids, on=same, how="left_anti")
+        touched = table.join(ids, on=same, how="left_semi")
+        merged = untouched.unionByName(newest_versions(touched.unionByName(incoming)))
+    write_version(merged, table_root, batch_id)
     return True
 
 
