@@ -94,8 +94,8 @@ def notifications_load_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write the typed case table and its quarantine; return the written case table."""
     cases, quarantine = load_cases(notifications(spark, data_dir))
     folder = run_folder(spark, "notifications_load", out_dir)
-    cases.write.mode("overwrite").parquet(f"{folder}/cases")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    cases.write.mode("errorifexists").parquet(f"{folder}/cases")
+    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/cases")
 
 

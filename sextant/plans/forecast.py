@@ -404,10 +404,10 @@ def _forecast_job(spark: SparkSession, data_dir: str, raw_scale: bool, out_dir:
     spec, history, value = _variant(raw_scale)
     points = standardized_points(price_sheet(spark, data_dir))
     folder = run_folder(spark, name, out_dir)
-    fit_series(points, value, history, OFFSET, spec).write.mode("overwrite").parquet(f"{folder}/weights")
+    fit_series(points, value, history, OFFSET, spec).write.mode("errorifexists").parquet(f"{folder}/weights")
     weights = spark.read.parquet(f"{folder}/weights")
     val = supervised_windows(points, value, history, OFFSET, with_mean=True).filter(F.col("split") == "validation")
-    score_windows(val, weights, spec).write.mode("overwrite").parquet(f"{folder}/predictions")
+    score_windows(val, weights, spec).write.mode("errorifexists").parquet(f"{folder}/predictions")
     return summarize(spark.read.parquet(f"{folder}/predictions"), weights)
 
 

@@ -79,8 +79,8 @@ def quotes_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the typed quote table and its quarantine; return the written quote table."""
     typed, quarantine = load_quotes(quotes(spark, data_dir))
     folder = run_folder(spark, "quotes_load", out_dir)
-    typed.write.mode("overwrite").parquet(f"{folder}/quotes")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    typed.write.mode("errorifexists").parquet(f"{folder}/quotes")
+    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quotes")
 
 

@@ -148,8 +148,8 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Save records as JSON Lines, replacing what was there; the result splits on read."""
-    df.write.mode("overwrite").json(path)
+    """Save records as JSON Lines into a new folder (an existing one is left alone); the result splits on read."""
+    df.write.mode("errorifexists").json(path)
 
 
 def sql_over_views(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
