@@ -11,7 +11,8 @@ readings still waiting. The event-time watermark trails the largest event
 time seen by ``lateness``; since kept readings arrive at most ``lateness``
 after their event, every kept reading at or below the watermark has already
 arrived, so waiting readings up to the watermark are final and are scored
-in seq order. Alarms are appended to the sink as they are found, and a
+in seq order. This relies on event time rising with seq within a source (a
+reading's position is the order in which it was taken). Alarms are appended to the sink as they are found, and a
 source's waiting readings are flushed by an event-time timeout once the
 watermark passes them. The result is the same for any batch sizes and across
 a restart from the checkpoint.
