@@ -278,6 +278,10 @@ def adaptive_window_mean(raw: DataFrame, max_width: int = DEFAULT_WIDTH, delta:
         base = int(p[0])
         entries = [0] if first == 0 else list(range(first - max_width + 1, first))
         states = {e: e for e in entries}
+        if home.sum() < chunk:
+            # A short chunk is its source's last: its exit state is never needed.
+            return pd.DataFrame({"source": pdf["source"].iloc[0], "_chunk": int(pdf["_chunk"].iloc[0]),
+                                 "entry": entries, "exit": [-1] * len(entries)})
         for i in range(first, last + 1):
             moved = {}
             for s in set(states.values()):
