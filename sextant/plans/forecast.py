@@ -154,9 +154,11 @@ class RnnSpec:
     batch: int = 64
     learning_rate: float = 0.001
     seed: int = SEED
-    # Batches per epoch; None is one pass over the training windows. Batches are
-    # drawn from a reshuffled, repeating stream of windows either way.
-    steps_per_epoch: int | None = None
+    # Batches per epoch: None is one batch per point of the series (an epoch
+    # spans the series once per point, as the original training did); "pass"
+    # is one pass over the training windows; an int fixes the count. Batches
+    # are drawn from a reshuffled, repeating stream of training windows.
+    steps_per_epoch: int | str | None = None
 
 
 def _act(a: np.ndarray, kind: str) -> np.ndarray:
@@ -179,10 +181,11 @@ def init_weights(units: int, rng: np.random.RandomState) -> dict[str, np.ndarray
 def rnn_forward(w: dict[str, np.ndarray], x: np.ndarray, kind: str):
     """Predictions for histories ``x`` (batch, steps), with the states needed for gradients."""
     b, steps = x.shape
+    inputs = x[:, :, None] * w["wx"] + w["b"]
     h = np.zeros((b, len(w["b"])))
     hs, pre = [h], []
     for t in range(steps):
-        a = x[:, t, None] * w["wx"] + h @ w["wh"] + w["b"]
+        a = inputs[:, t] + h @ w["wh"]
         h = _act(a, kind)
         pre.append(a)
         hs.append(h)
@@ -194,15 +197,17 @@ def rnn_mae_grads(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, kind:
     pred, hs, pre = rnn_forward(w, x, kind)
     err = pred - y
     dy = np.sign(err) / len(y)
-    g = {"wy": hs[-1].T @ dy, "by": np.array([dy.sum()]), "wx": np.zeros_like(w["wx"]),
-         "wh": np.zeros_like(w["wh"]), "b": np.zeros_like(w["b"])}
+    das = np.empty((x.shape[1],) + hs[0].shape)
+    wh_t = w["wh"].T
+    g_wh = np.zeros_like(w["wh"])
     dh = dy[:, None] * w["wy"]
     for t in range(x.shape[1] - 1, -1, -1):
         da = dh * _act_grad(pre[t], hs[t + 1], kind)
-        g["wx"] += (da * x[:, t, None]).sum(axis=0)
-        g["wh"] += hs[t].T @ da
-        g["b"] += da.sum(axis=0)
-        dh = da @ w["wh"].T
+        das[t] = da
+        g_wh += hs[t].T @ da
+        dh = da @ wh_t
+    g = {"wy": hs[-1].T @ dy, "by": np.array([dy.sum()]), "wh": g_wh,
+         "wx": np.einsum("tbu,bt->u", das, x), "b": das.sum(axis=(0, 1))}
     return float(np.abs(err).mean()), g
 
 
@@ -221,7 +226,7 @@ def _windows(z: np.ndarray, split: np.ndarray, history: int, offset: int, which:
     return np.asarray(xs), np.asarray(ys)
 
 
-def fit_rnn(x_train, y_train, x_val, y_val, spec: RnnSpec, seed: int):
+def fit_rnn(x_train, y_train, x_val, y_val, spec: RnnSpec, seed: int, n_points: int | None = None):
     """Adam on MAE in shuffled batches; stop at the first epoch whose validation loss does not fall."""
     rng = np.random.RandomState(seed)
     w = init_weights(spec.units, rng)
@@ -229,7 +234,12 @@ def fit_rnn(x_train, y_train, x_val, y_val, spec: RnnSpec, seed: int):
     v2 = {k: np.zeros_like(v) for k, v in w.items()}
     b1, b2, eps, step = 0.9, 0.999, 1e-7, 0
     train_hist, val_hist = [], []
-    steps = spec.steps_per_epoch or -(-len(y_train) // spec.batch)
+    if spec.steps_per_epoch is None:
+        steps = n_points or len(y_train)
+    elif spec.steps_per_epoch == "pass":
+        steps = -(-len(y_train) // spec.batch)
+    else:
+        steps = int(spec.steps_per_epoch)
     stream = np.empty(0, dtype=int)
     for _ in range(spec.epochs):
         losses = []
@@ -288,7 +298,7 @@ def fit_series(points: DataFrame, value: str = "z", history: int = HISTORY, offs
         if len(yt) == 0 or len(yv) == 0:
             return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
         name = str(pdf["series_name"].iloc[0])
-        w, tl, vl = fit_rnn(xt, yt, xv, yv, spec, series_seed(name, spec.seed))
+        w, tl, vl = fit_rnn(xt, yt, xv, yv, spec, series_seed(name, spec.seed), n_points=len(z))
         return pd.DataFrame([{
             "series_name": name, "n_train_windows": len(yt), "n_val_windows": len(yv),
             "wx": w["wx"].tolist(), "wh": w["wh"].ravel().tolist(), "b": w["b"].tolist(),
