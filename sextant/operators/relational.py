@@ -96,3 +96,16 @@ def merge_snapshots(frames: Sequence[DataFrame], key: str | Sequence[str], order
     best = tagged.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
                                               F.struct(F.col("_priority"), *order)).alias("_best"))
     return best.select(*[F.col("_best").getField(c).alias(c) for c in cols])
+
+
+def by_key_for_heavy_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into at least four partitions per core before CPU-heavy per-group work.
+
+    Adaptive execution merges small shuffle partitions by size; for groups that
+    are small in bytes but long in compute (one model per series, a sequential
+    scan per chunk) that would run many groups in one task. An explicit
+    repartition is kept as asked, and the grouped step reuses its partitioning.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sextant.operators.relational import by_key_for_heavy_groups
 from sextant.operators.sequence import DEFAULT_CHUNK, chunked, with_positions
 from sextant.session import ship_code
 from sextant.sources.tables import load_table
@@ -315,9 +316,11 @@ def adaptive_window_mean(raw: DataFrame, max_width: int = DEFAULT_WIDTH, delta:
         return pd.DataFrame({"source": pdf["source"].iloc[0], "seq": pdf["seq"].to_numpy()[keep],
                              "window_size": sizes, "window_mean": means})
 
-    trans = parts.groupBy("source", "_chunk").applyInPandas(transitions, TRANSITION_SCHEMA)
+    trans = by_key_for_heavy_groups(parts, "source", "_chunk").groupBy("source", "_chunk") \
+        .applyInPandas(transitions, TRANSITION_SCHEMA)
     entries = trans.groupBy("source").applyInPandas(stitch, ENTRY_SCHEMA)
-    return parts.join(entries, on=["source", "_chunk"]).groupBy("source", "_chunk").applyInPandas(emit, ADAPTIVE_SCHEMA)
+    placed = by_key_for_heavy_groups(parts.join(entries, on=["source", "_chunk"]), "source", "_chunk")
+    return placed.groupBy("source", "_chunk").applyInPandas(emit, ADAPTIVE_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs

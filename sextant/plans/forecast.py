@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from sextant.functions.dates import date_from_ddmmyyyy
 from sextant.functions.text import decimal_comma
+from sextant.operators.relational import by_key_for_heavy_groups
 from sextant.operators.sequence import DEFAULT_CHUNK, chunked, with_positions
 from sextant.session import run_folder, ship_code
 from sextant.sources.tables import load_table
@@ -306,7 +307,7 @@ def fit_series(points: DataFrame, value: str = "z", history: int = HISTORY, offs
 
     ship_code(points.sparkSession)
     cols = points.select("series_name", "position", "split", F.col(value).cast("double").alias(value))
-    return cols.groupBy("series_name").applyInPandas(per_series, FIT_SCHEMA)
+    return by_key_for_heavy_groups(cols, "series_name").groupBy("series_name").applyInPandas(per_series, FIT_SCHEMA)
 
 
 def rnn_predict(history: Column, wx: Column, wh: Column, b: Column, wy: Column, by: Column,
