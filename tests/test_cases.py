@@ -34,3 +34,20 @@ def test_weekly_without_years_merges_years(spark, sf_dir):
 def test_non_positive_symptoms_can_be_restricted(spark, sf_dir):
     raw = spark.read.parquet(f"{sf_dir}/notifications.parquet")
     assert cases.top_symptoms_non_positive(raw, results=["Negativo"]).count() == 4
+
+
+def test_field_quality_counts_every_distinct_row(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/notifications.parquet")
+    n = raw.distinct().count()
+    rows = cases.notification_field_quality(raw).collect()
+    assert len(rows) == 5 and all(r.missing + r.unusable + r.usable == n for r in rows)
+
+
+def test_symptom_positivity_and_city_curves(spark, sf_dir):
+    raw = spark.read.parquet(f"{sf_dir}/notifications.parquet")
+    pos = cases.symptom_positivity(raw).collect()
+    assert pos and all(0 <= r.positives <= r.notifications and 0 <= r.positive_share <= 1 for r in pos)
+    city = cases.city_weekly_positives(raw).groupBy("estado", "iso_year", "iso_week").agg(F.sum("positives").alias("p"))
+    state = cases.state_weekly_positives(raw)
+    joined = city.join(state, on=["estado", "iso_year", "iso_week"], how="full")
+    assert joined.filter(F.col("p").isNull() | F.col("positives").isNull() | (F.col("p") != F.col("positives"))).count() == 0

@@ -103,3 +103,12 @@ def test_adaptive_window_brute_force(spark, chunk):
             assert by[(name, i)][0] == size
             assert by[(name, i)][1] == pytest.approx(mean)
     assert all(1 <= s <= 32 for s, _ in by.values())
+
+
+def test_episodes_cover_every_alarm(spark):
+    raw = _frame(spark, {"s3": S3, "s1": S1})
+    episodes = drift.drift_episodes(raw, width=32).collect()
+    summary = {r.source: r for r in drift.drift_alarm_summary(raw, width=32).collect()}
+    assert sum(e.n_readings for e in episodes if e.source == "s3") == summary["s3"].n_alarms == 43
+    assert min(e.first_seq for e in episodes) == 59 and max(e.last_seq for e in episodes) == 134
+    assert all(e.last_seq - e.first_seq + 1 == e.n_readings for e in episodes)
