@@ -54,3 +54,18 @@ def test_consolidated_ids_unique(spark, odd_dir):
     out = records.consolidate(spark.read.parquet(f"{odd_dir}/engagement_pages.parquet"))
     assert out.count() == out.select("engagement_id").distinct().count()
     assert out.filter(F.col("companyid").isNull()).count() == 0
+
+
+def test_normalize_columns_renames_or_fails(spark):
+    df = spark.createDataFrame([(1, "a")], "`metadata.threadId` int, `person_properties.Região` string")
+    assert records.normalize_columns(df).columns == ["metadata_threadid", "pp_regiao"]
+    clash = spark.createDataFrame([(1, 2)], "`A-B` int, `a_b` int")
+    with pytest.raises(ValueError):
+        records.normalize_columns(clash)
+
+
+def test_modified_since_is_inclusive(spark, sf_dir):
+    pages = spark.read.parquet(f"{sf_dir}/engagement_pages.parquet")
+    every = records.unnest_pages(pages, {"full": 10**9, "recent": 10**9})
+    cut = every.agg(F.min("last_updated_ms")).first()[0]
+    assert records.modified_since(pages, cut).count() == every.filter(F.col("last_updated_ms").isNotNull()).count()
