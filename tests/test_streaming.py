@@ -73,3 +73,18 @@ def test_upsert_stream_equals_newest_versions(spark, scratch, sf_dir):
     after = sorted(map(tuple, current_table(spark, table).select("engagement_id", "lastupdated").collect()))
     expect = newest_versions(prepare_batch(pages)).select("engagement_id", "lastupdated")
     assert before == after == sorted(map(tuple, expect.collect()))
+
+
+def test_upsert_result_does_not_depend_on_batch_size(spark, scratch, sf_dir):
+    pages = spark.read.parquet(f"{sf_dir}/engagement_pages.parquet")
+    rows = sorted(pages.collect(), key=lambda r: (r.fetched_at, r.extract_id, r.page_no))
+    results = []
+    for per_batch in (1, 3):
+        base = os.path.join(scratch, f"upsert-batches-{per_batch}")
+        src, table, ckpt = (os.path.join(base, x) for x in ("src", "table", "ckpt"))
+        for i, r in enumerate(rows):
+            spark.createDataFrame([r], ENGAGEMENT_PAGES_SCHEMA).write.parquet(os.path.join(src, f"p{i:03d}"))
+        run_upsert_stream(spark, src, table, ckpt, ENGAGEMENT_PAGES_SCHEMA, files_per_batch=per_batch)
+        results.append(sorted(map(tuple, current_table(spark, table).select("engagement_id", "lastupdated",
+                                                                             "metadata_subject").collect())))
+    assert results[0] == results[1] and results[0]
