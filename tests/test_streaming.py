@@ -88,3 +88,17 @@ def test_upsert_result_does_not_depend_on_batch_size(spark, scratch, sf_dir):
         results.append(sorted(map(tuple, current_table(spark, table).select("engagement_id", "lastupdated",
                                                                              "metadata_subject").collect())))
     assert results[0] == results[1] and results[0]
+
+
+def test_drift_stream_with_larger_batches(spark, scratch):
+    rows = _readings()
+    base = os.path.join(scratch, "drift-stream-large")
+    src, out, ckpt = (os.path.join(base, x) for x in ("src", "out", "ckpt"))
+    _write_parts(spark, rows, os.path.join(src, "a"), 6, SIGNAL_SCHEMA)
+    end = T0 + dt.timedelta(days=3650)
+    spark.createDataFrame([("~end", 0, end, end, None)], SIGNAL_SCHEMA).write.parquet(os.path.join(src, "b"))
+    run_drift_alarm_stream(spark, src, out, ckpt, SIGNAL_SCHEMA, width=32, files_per_batch=3)
+    got = {(r.source, r.seq) for r in spark.read.parquet(out).collect()}
+    raw = spark.createDataFrame(rows, SIGNAL_SCHEMA)
+    kept = raw.filter(F.col("arrival_time") <= F.col("event_time") + F.expr("INTERVAL 1 HOUR"))
+    assert got == {(r.source, r.seq) for r in drift.drift_detection(kept, width=32).collect()}
