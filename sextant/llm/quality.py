@@ -93,7 +93,7 @@ def log_weights(texts: DataFrame, ratios: np.ndarray, as_long: int = 1000) -> Da
             ends = np.minimum(ends, len(grams))
             starts = np.append(0, np.cumsum([len(text) + 3 for text in own])[:-1])
             weight = by_gram[ends] - by_gram[starts] + np.diff(by_word[word_ends], prepend=0)
-            weight *= as_long / (np.array([len(text) for text in own]) + 20)
+            weight *= as_long / (np.array([len(text) for text in own]) + 200)
             yield pa.RecordBatch.from_arrays([pa.array([key for key, _ in group], schema.types[0]),
                                               pa.array(weight.round(6))], schema=schema)
 
