@@ -44,6 +44,12 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[li
         yield [key for key, _ in group], [np.unique(hashes[a:b]) for a, b in zip(ends - counts, ends)]
 
 
+def set_hash(found: np.ndarray) -> int:
+    """A 64-bit hash of a sorted set."""
+    place = np.arange(1, len(found) + 1, dtype=np.uint64)
+    return int(mixed(mixed(found + place)).sum(dtype=np.uint64).astype(np.int64))
+
+
 def common_shingles(texts: DataFrame, n: int, most: int, at_least: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``most`` of the most frequent shingles, sorted, and the documents that hold them.
 
@@ -77,8 +83,7 @@ def described(texts: DataFrame, n: int, percent: int, common: tuple[np.ndarray,
                 lists = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 short.append(found[np.argsort(n_docs, kind="stable")[:lists]].view(np.int64))
                 own.append(int((n_docs == 0).sum()))
-                place = np.arange(1, len(found) + 1, dtype=np.uint64)
-                nodes.append(int(mixed(mixed(found + place)).sum(dtype=np.uint64).astype(np.int64)))
+                nodes.append(set_hash(found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, batches_type), pa.array(nodes, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
                  pa.array(own, pa.int64()), pa.array(short, pa.list_(pa.int64()))],
@@ -97,7 +102,58 @@ def may_reach(a: str, b: str, percent: int) -> Column:
     return F.least(left(a), left(b)) * (100 + percent) >= percent * both
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def marked(hashes: DataFrame, column: str, bits: int = 27) -> np.ndarray:
+    """A bitmap of fixed size with the bits set that the first ``bits`` of the hashes name.
+
+    It spares most rows without a partner a shuffle. What it lets through in
+    vain, more in a larger corpus, is dropped by the join that follows.
+    """
+    place = F.shiftrightunsigned(column, 64 - bits)
+    found = (hashes.select(place.alias("place")).groupBy(F.expr("place div 64").alias("slot"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << bits - 6, np.uint64)
+    bitmap[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits of these 64-bit hashes are set."""
+    place = hashes >> np.uint64(64 - (len(bitmap) * 64).bit_length() + 1)
+    return (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def shared_entries(nodes: DataFrame, shared: np.ndarray) -> DataFrame:
+    """(shingle, node, n_shingles, own, place) for every short list that may have more than one member."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["short"]
+            shingle = lists.flatten().to_numpy(zero_copy_only=False)
+            lengths = np.diff(lists.offsets.to_numpy())
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            keep = np.flatnonzero(in_bitmap(shared, shingle.view(np.uint64)))
+            some = batch.select(["node", "n_shingles", "own"]).take(pa.array(row[keep]))
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[keep]), *some.columns, pa.array(place[keep])],
+                                             ["shingle", "node", "n_shingles", "own", "place"])
+
+    return nodes.mapInArrow(pick, "shingle long, node long, n_shingles long, own long, place long")
+
+
+def stored_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """(node, set) for the ``wanted`` nodes, made again from the texts and written."""
+    bitmap = marked(wanted, "node")
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in shingle_sets(batches, n):
+            nodes = np.array([set_hash(found) for found in sets], np.int64)
+            keep = np.flatnonzero(in_bitmap(bitmap, nodes.view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[keep]), pa.array([sets[i].tobytes() for i in keep], pa.binary())],
+                                             ["node", "set"])
+
+    return settled(texts.mapInArrow(make, "node long, set binary").dropDuplicates(["node"]), "jaccard_join/sets")
+
+
+def linked(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
     """The pairs (a, b) of nodes that reach the overlap, by binary search of one set in the other."""
     @F.pandas_udf("boolean")
     def reaches(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -109,6 +165,8 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series(map(reach, left, right), dtype=bool)
 
+    pairs = settled(pairs.distinct(), "jaccard_join/pairs")
+    sets = stored_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), n)
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
             .where(reaches("set_a", "set_b")).select("a", "b"))
@@ -122,7 +180,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     their sets of ``n``-word shingles, A-Z in lower case. A document with fewer
     words has its whole sequence as its only shingle; one without words, or with
     a null text, has none and links with nothing. ``component_id`` is the smallest
-    identifier that links reach. ``most_common`` bounds the table of frequent
+    identifier that links reach; null only where nothing
+    linked has one. ``most_common`` bounds the table of frequent
     shingles sent to the tasks; it changes the cost, not the result. Repeated rows
     stay. An empty table gives an empty result. Identifiers are integers.
     """
@@ -132,27 +191,18 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     kind = texts.schema["doc_id"].dataType.simpleString()
     nodes = settled(described(texts, n, percent, common_shingles(texts, n, most_common), kind), "jaccard_join/nodes")
 
-    entries = nodes.select("node", "n_shingles", "own", F.posexplode("short").alias("place", "shingle"))
-    member = F.struct("own", "node", "n_shingles", "place")
-    shared = (entries.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                             F.min(member).alias("pivot"))
-              .where("first <> last").select("shingle", "pivot"))
-    lists = settled(entries.join(shared, "shingle").select("shingle", member.alias("member"), "pivot").distinct(),
-                    "jaccard_join/lists")
-
-    def stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sets in shingle_sets(batches, n):
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in sets])],
-                                             ["node", "set"])
-
-    speakers = (nodes.select("doc_id", "node").join(lists.select("member.node").distinct(), "node")
-                .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    sets = settled(texts.join(speakers, "doc_id").dropDuplicates(["node"]).select("node", "text")
-                   .mapInArrow(stored_sets, "node long, set binary"), "jaccard_join/sets")
+    shared = (nodes.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+              .where("n > 1"))
+    members = settled(shared_entries(nodes, marked(shared, "shingle")).distinct()
+                      .select("shingle", F.struct("own", "node", "n_shingles", "place").alias("member")),
+                      "jaccard_join/members")
+    pivots = (members.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
+              .where("pivot <> last").select("shingle", "pivot"))
+    lists = settled(members.join(pivots, "shingle"), "jaccard_join/lists")
 
     starred = lists.where("member.node <> pivot.node").where(may_reach("member", "pivot", percent))
-    links = settled(linked(starred.select(F.col("member.node").alias("a"), F.col("pivot.node").alias("b")).distinct(),
-                           sets, percent), "jaccard_join/links")
+    links = settled(linked(starred.select(F.col("member.node").alias("a"), F.col("pivot.node").alias("b")),
+                           texts, percent, n), "jaccard_join/links")
     roots = component_roots(links)
 
     rooted = (lists.join(roots, F.col("member.node") == F.col("node"), "left")
@@ -163,8 +213,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     one, other = (left.select("shingle", F.col("member").alias(name), F.col("root").alias(f"root_{name}"))
                   for name in ("one", "other"))
     crossing = (one.join(other, "shingle").where("root_one < root_other").where(may_reach("one", "other", percent))
-                .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
-    roots = component_roots(links.unionByName(linked(crossing, sets, percent)))
+                .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")))
+    roots = component_roots(links.unionByName(linked(crossing, texts, percent, n)))
 
     placed = (nodes.join(roots, "node", "left")
               .select("doc_id", "n_shingles", "node", F.coalesce("root", "node").alias("root")))
