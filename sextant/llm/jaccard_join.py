@@ -3,9 +3,10 @@
 Two sets of sizes a and b with a Jaccard similarity of t share at least
 T = t / (1 + t) * (a + b) shingles. As in the DivideSkip algorithm, the inverted
 lists of a document's shingles are divided by length. The short ones, of its
-rarest shingles, are merged: this takes one list more than a partner may miss.
-The long ones are never merged; each candidate is probed for their shingles by
-binary search in its own sorted set, and stays if it reaches T.
+rarest shingles, are merged: this takes one list more than a partner may miss,
+and counts how often two documents meet. The long ones are never merged; a pair
+that met often enough to reach T is probed for their shingles by binary search in
+its sorted sets.
 
 Only connections matter here, so pairs inside a component need no check. First
 each short list is checked against one pivot, the document with the fewest
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.llm.components import component_roots
@@ -93,13 +94,18 @@ def described(texts: DataFrame, n: int, percent: int, common: tuple[np.ndarray,
     return texts.mapInArrow(describe, f"doc_id {kind}, node long, n_shingles long, own long, short array<long>")
 
 
-def may_reach(a: str, b: str, percent: int) -> Column:
-    """Whether the shingles from this list on suffice for two members of a list to reach T."""
-    def left(row: str) -> Column:
-        return F.col(f"{row}.n_shingles") - F.col(f"{row}.place")
+def candidates(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that met in enough short lists, from a row (one, other) for each meeting.
 
-    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return F.least(left(a), left(b)) * (100 + percent) >= percent * both
+    Of two sets that share T shingles, the one whose short lists end first has all
+    but its own misses among them in the short lists of the other.
+    """
+    sizes = [F.col("one.n_shingles"), F.col("other.n_shingles")]
+    least = (F.ceil(percent * sum(sizes, F.lit(0)) / (100 + percent))
+             - F.ceil(percent * F.greatest(*sizes) / 100) + 1)
+    return (met.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"), least.alias("least"))
+            .agg(F.count("*").alias("met")).where("met >= least").select("a", "b"))
 
 
 def marked(hashes: DataFrame, column: str, bits: int = 27) -> np.ndarray:
@@ -123,20 +129,19 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_entries(nodes: DataFrame, shared: np.ndarray) -> DataFrame:
-    """(shingle, node, n_shingles, own, place) for every short list that may have more than one member."""
+    """(shingle, node, n_shingles, own) for every short list that may have more than one member."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["short"]
             shingle = lists.flatten().to_numpy(zero_copy_only=False)
             lengths = np.diff(lists.offsets.to_numpy())
             row = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             keep = np.flatnonzero(in_bitmap(shared, shingle.view(np.uint64)))
             some = batch.select(["node", "n_shingles", "own"]).take(pa.array(row[keep]))
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[keep]), *some.columns, pa.array(place[keep])],
-                                             ["shingle", "node", "n_shingles", "own", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[keep]), *some.columns],
+                                             ["shingle", "node", "n_shingles", "own"])
 
-    return nodes.mapInArrow(pick, "shingle long, node long, n_shingles long, own long, place long")
+    return nodes.mapInArrow(pick, "shingle long, node long, n_shingles long, own long")
 
 
 def stored_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -165,7 +170,7 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFram
 
         return pd.Series(map(reach, left, right), dtype=bool)
 
-    pairs = settled(pairs.distinct(), "jaccard_join/pairs")
+    pairs = settled(pairs, "jaccard_join/pairs")
     sets = stored_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), n)
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
@@ -194,15 +199,15 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     shared = (nodes.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
               .where("n > 1"))
     members = settled(shared_entries(nodes, marked(shared, "shingle")).distinct()
-                      .select("shingle", F.struct("own", "node", "n_shingles", "place").alias("member")),
+                      .select("shingle", F.struct("own", "node", "n_shingles").alias("member")),
                       "jaccard_join/members")
     pivots = (members.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
               .where("pivot <> last").select("shingle", "pivot"))
     lists = settled(members.join(pivots, "shingle"), "jaccard_join/lists")
 
-    starred = lists.where("member.node <> pivot.node").where(may_reach("member", "pivot", percent))
-    links = settled(linked(starred.select(F.col("member.node").alias("a"), F.col("pivot.node").alias("b")),
-                           texts, percent, n), "jaccard_join/links")
+    starred = candidates(lists.where("member.node <> pivot.node")
+                         .select(F.col("member").alias("one"), F.col("pivot").alias("other")), percent)
+    links = settled(linked(starred, texts, percent, n), "jaccard_join/links")
     roots = component_roots(links)
 
     rooted = (lists.join(roots, F.col("member.node") == F.col("node"), "left")
@@ -212,8 +217,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     left = settled(rooted.join(open_lists, "shingle"), "jaccard_join/open")
     one, other = (left.select("shingle", F.col("member").alias(name), F.col("root").alias(f"root_{name}"))
                   for name in ("one", "other"))
-    crossing = (one.join(other, "shingle").where("root_one < root_other").where(may_reach("one", "other", percent))
-                .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")))
+    crossing = candidates(one.join(other, "shingle").where("root_one < root_other"), percent)
     roots = component_roots(links.unionByName(linked(crossing, texts, percent, n)))
 
     placed = (nodes.join(roots, "node", "left")
