@@ -19,13 +19,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sextant.llm.corpus import arrow_schema, partitions, read_documents, text_of
 from sextant.llm.vocabulary import PATTERN, pre_tokens, rank_table, tokenizer_file
@@ -35,21 +36,29 @@ SEPARATOR = b"\xff"  # never part of UTF-8
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers, compressed byte by byte of equal weight."""
-    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 3)
+    """Unsigned 32-bit numbers, compressed: one byte each, and those from 255 on again behind them all."""
+    wide = np.ascontiguousarray(numbers[numbers >= 255], "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(len(numbers).to_bytes(8, "little") + np.minimum(numbers, 255).astype(np.uint8).tobytes()
+                              + wide.tobytes(), 3)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    data = zstandard.decompress(data)
+    n = int.from_bytes(data[:8], "little")
+    numbers = np.frombuffer(data, np.uint8, n, 8).astype(np.uint32)
+    wide = np.frombuffer(data, np.uint8, offset=8 + n).reshape(4, -1) if len(data) > 8 + n else np.zeros((4, 0), np.uint8)
+    numbers[numbers == 255] = np.ascontiguousarray(wide.T).view("<u4").ravel()
+    return numbers
 
 
 def numbered_blocks(schema: pa.Schema, buckets: int, block_chars: int):
     """Tables of (doc_id, text) to one row for a block's documents and one for each bucket of its words."""
 
     def block_rows(name: str, ids: list, counts: list[int], codes: list[np.ndarray], numbers: dict) -> pa.RecordBatch:
-        words = [word.encode() for word in numbers]
+        words, codes = [word.encode() for word in numbers], np.concatenate(codes)
+        # The most frequent words get the smallest numbers, which take the least room.
+        rank = np.empty(len(words), np.uint32)
+        rank[np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")] = np.arange(len(words))
         bucket = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % buckets
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
@@ -59,7 +68,7 @@ def numbered_blocks(schema: pa.Schema, buckets: int, block_chars: int):
             "bucket": [None, *(int(bucket[group[0]]) for group in groups)],
             "doc_ids": [ids, *[None] * len(groups)],
             "n_words": [counts, *[None] * len(groups)],
-            "codes": [packed(np.concatenate(codes)), *map(packed, groups)],
+            "codes": [packed(rank[codes]), *(packed(rank[group]) for group in groups)],
             "words": [None, *(zstandard.compress(SEPARATOR.join(words[i] for i in group), 3) for group in groups)],
         }, schema)
 
@@ -171,12 +180,17 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") ->
     """``encoded`` with the bytes that its ids stand for in ``decoded``."""
     ship_code(encoded.sparkSession)
     token_bytes = {rank: token for token, rank in ranks.items()}
+    out = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
+    schema = to_arrow_schema(out)
 
-    @F.pandas_udf("binary")
-    def joined(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda data: b"".join(map(token_bytes.__getitem__, np.frombuffer(data, "<u4").tolist())))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(first, 500) for first in range(0, len(batch), 500)):
+                decoded = [b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                           for ids in some[ids_col].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(decoded, pa.binary())], schema=schema)
 
-    return encoded.withColumn("decoded", joined(ids_col))
+    return encoded.mapInArrow(join, out)
 
 
 def encode_and_decode_job(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
