@@ -70,17 +70,6 @@ def sorted_preview(df: DataFrame, order: Sequence[Column], by: Sequence[Column],
     return df.orderBy(*order).limit(n).orderBy(*by)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the whole cluster before heavy per-row work.
-
-    A few large files can yield fewer input partitions than there are cores;
-    then rows are dealt round-robin to ``defaultParallelism`` partitions. Large
-    inputs already have enough splits and pass through unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def merge_snapshots(frames: Sequence[DataFrame], key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Append snapshots (earlier frames have priority) and keep one row per key.
 

@@ -589,12 +589,12 @@ def _positive_of_sex(raw: DataFrame, sex: str) -> DataFrame:
 
 def youngest_positive_age(raw: DataFrame, sex: str = FEMALE) -> DataFrame:
     """Lowest numeric age among positive notifications of one sex."""
-    return _positive_of_sex(raw, sex).agg(F.min(_age()).alias("min_age"))
+    return raw.filter(_positive() & (F.col("sexo") == sex)).agg(F.min(_age()).alias("min_age"))
 
 
 def oldest_positive_age(raw: DataFrame, sex: str = FEMALE) -> DataFrame:
     """Highest numeric age among positive notifications of one sex."""
-    return _positive_of_sex(raw, sex).agg(F.max(_age()).alias("max_age"))
+    return raw.filter(_positive() & (F.col("sexo") == sex)).agg(F.max(_age()).alias("max_age"))
 
 
 def mean_positive_age(raw: DataFrame, sex: str = FEMALE) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sextant.operators.relational import rate, spread
+from sextant.operators.relational import rate
 from sextant.sources.tables import load_table
 
 FEATURES = ["hora", "minuto", "temp_minima", "temp_maxima", "latitude_media", "longitude_media"]
@@ -77,11 +77,21 @@ def prepare(train: DataFrame, test: DataFrame, binary: bool = False,
         train, test = train.withColumn("label", label), test.withColumn("label", label)
     model = Pipeline(stages=stages).fit(train)
     keep = [LABEL, "label", "features"]
-    train_f = spread(model.transform(train).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
-    test_f = spread(model.transform(test).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    train_f, test_f = (dealt(model.transform(part).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+                       for part in (train, test))
     return train_f, test_f, model
 
 
+def dealt(features: DataFrame, partitions: int = 64) -> DataFrame:
+    """Rows in a fixed number of sorted partitions.
+
+    Forests draw their samples partition by partition, so this makes a model
+    depend on its rows and seed alone, not on the number of cores or files.
+    """
+    row = F.xxhash64(F.to_json(F.struct(*features.columns)))
+    return features.withColumn("_row", row).repartition(partitions, "_row").sortWithinPartitions("_row").drop("_row")
+
+
 def positive_index(model: PipelineModel, positive: str = ALERT) -> float:
     """Index of the ``positive`` class in a fitted multiclass preparation (-1 if unseen)."""
     labels = list(model.stages[0].labels)

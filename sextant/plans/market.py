@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from sextant.functions.dates import date_from_yyyymmdd, iso_weekday
 from sextant.operators.relational import distinct_rows, keep_top_keys, top_k, top_k_per_group
-from sextant.session import run_folder
+from sextant.session import run_folder, shared_dir
 from sextant.sources.tables import load_table
+from sextant.sources.versions import refresh_table
 
 DEFAULT_TICKER = "PETR4"
 DEFAULT_CURRENCY = "CZ$"
@@ -479,3 +480,23 @@ def quotes_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 QUOTES_PER_YEAR_SQL = f"""{_DISTINCT}
 SELECT {_YEAR} AS year, count(*) AS quote_rows FROM d GROUP BY 1
 """
+
+
+MONTHLY_VOLUME_SELECT = """
+SELECT negotiation_code AS ticker, CAST(floor(trading_date / 100) AS INT) AS month, sum(traded_volume) AS volume
+FROM (SELECT DISTINCT * FROM quotes) AS q GROUP BY ALL
+"""
+
+
+def refresh_table_job(spark: SparkSession, data_dir: str, name: str = "monthly_volume",
+                      select_sql: str = MONTHLY_VOLUME_SELECT, out_dir: str | None = None) -> DataFrame:
+    """Rebuild a derived table from SELECT text over the stored quotes, by default monthly volume per ticker.
+
+    Versions of ``name`` are kept in one folder under ``out_dir`` or the shared
+    folder; readers take the newest complete one.
+    """
+    spark.read.parquet(f"{data_dir}/quotes.parquet").createOrReplaceTempView("quotes")
+    return refresh_table(spark, name, select_sql, f"{(out_dir or shared_dir(spark)).rstrip('/')}/tables/{name}")
+
+
+REFRESH_TABLE_SQL = MONTHLY_VOLUME_SELECT

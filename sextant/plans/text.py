@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.functions.text import char_bigrams
-from sextant.operators.relational import spread, top_k_per_group
+from sextant.operators.relational import top_k_per_group
 from sextant.session import run_folder
 from sextant.sources.tables import load_table
 
@@ -38,7 +38,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_frequency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per (document, term): occurrences n and tf = n / tokens in the document."""
     # Split once into a column: an expression beside a generator is re-evaluated per generated row.
-    tokens = (spread(docs.filter(F.col(text_col).isNotNull()))
+    tokens = (docs.filter(F.col(text_col).isNotNull())
               .select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), " ", -1).alias("_toks")))
     exploded = tokens.select("doc_id", F.size("_toks").alias("_tokens"), F.explode("_toks").alias("term"))
     return (exploded.groupBy("doc_id", "term", "_tokens").agg(F.count(F.lit(1)).alias("n"))
@@ -53,7 +53,7 @@ def inverse_document_frequency(docs: DataFrame, id_col: str = "doc_id", text_col
     """
     with_text = docs.filter(F.col(text_col).isNotNull())
     n_docs = with_text.agg(F.count(F.lit(1))).scalar()
-    terms = spread(with_text).select(F.explode(F.array_distinct(F.split(F.col(text_col), " ", -1))).alias("term"))
+    terms = with_text.select(F.explode(F.array_distinct(F.split(F.col(text_col), " ", -1))).alias("term"))
     return (terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
             .select("term", "df", F.log10(n_docs / F.col("df")).alias("idf")))
 
@@ -76,7 +76,7 @@ def substring_document_frequency(docs: DataFrame, terms: list[str], id_col: str
     chosen = sorted(set(terms))
     with_text = docs.filter(F.col(text_col).isNotNull())
     n_docs = with_text.agg(F.count(F.lit(1))).scalar()
-    pairs = spread(with_text).select(F.split(F.col(text_col), " ", -1).alias("_toks"),
+    pairs = with_text.select(F.split(F.col(text_col), " ", -1).alias("_toks"),
                                      F.explode(F.array(*[F.lit(t) for t in chosen]).cast("array<string>")).alias("term"))
     hits = pairs.select("term", F.exists("_toks", lambda tok: F.instr(tok, F.col("term")) > 0).alias("_hit"))
     df = hits.groupBy("term").agg(F.count_if("_hit").alias("df"))

@@ -69,3 +69,13 @@ def test_binary_comparison_and_sweeps(spark, tables):
     assert all(0 <= r["weighted_f1"] <= 1 and 0 <= r["accuracy"] <= 1 for r in depth)
     sizes = classify.forest_size_sweep(train, test, sizes=[1, 2]).collect()
     assert [r["num_trees"] for r in sizes] == [1, 2]
+
+
+def test_forest_depends_on_rows_and_seed_alone(spark, sf_dir):
+    train, test = (spark.read.parquet(f"{sf_dir}/sensor_{part}.parquet") for part in ("train", "test"))
+    results = []
+    for parts in (1, 5):
+        train_f, test_f, _ = classify.prepare(train.repartition(parts), test)
+        scored = classify.score_models(train_f, test_f, [("forest", "random_forest", 5)])
+        results.append(sorted(map(tuple, scored.groupBy("label", "forest").count().collect())))
+    assert results[0] == results[1]

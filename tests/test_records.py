@@ -56,6 +56,22 @@ def test_consolidated_ids_unique(spark, odd_dir):
     assert out.filter(F.col("companyid").isNull()).count() == 0
 
 
+def test_consolidation_reads_every_page(spark):
+    # Made-up records: one long extract, far above the caps that unnesting applies.
+    def page(extract, no, ids):
+        records = [{"engagement": {"id": i, "lastUpdated": 1, "createdAt": i}, "associations": {"companyIds": [i % 2, 7]}}
+                   for i in ids]
+        return (extract, "recent", no, None, json.dumps({"results": records}))
+
+    pages = spark.createDataFrame([page(1, no, range(no * 3000, no * 3000 + 3000)) for no in range(5)],
+                                  "extract_id long, feed string, page_no int, fetched_at timestamp, payload string")
+    assert records.consolidate(pages).count() == 15_000
+    assert records.unnest_pages(pages).count() == 12_000
+    assert records.unnest_pages(pages, {"full": 1}).count() == 15_000
+    companies = {r.company_id: r.engagements for r in records.company_engagement_summary(pages).collect()}
+    assert companies == {0: 7500, 1: 7500, 7: 15_000}
+
+
 def test_normalize_columns_renames_or_fails(spark):
     df = spark.createDataFrame([(1, "a")], "`metadata.threadId` int, `person_properties.Região` string")
     assert records.normalize_columns(df).columns == ["metadata_threadid", "pp_regiao"]

@@ -16,9 +16,7 @@ SENTENCES = [
 EXPECTED = {("O", 1): 0.05301347274662915, ("roeu", 1): 0.05301347274662915,
             ("roupa", 2): 0.016008296277789203, ("Roma", 3): 0.0}
 
-# The worked example's word list and probe.
-WORDS = ["abacate", "abacaxi", "abobora", "abobrinha", "ananás", "maça", "mamão", "manga", "melancia", "melão",
-         "mexerica", "morango"]
+WORDS = ["night", "nightly", "eight", "light", "tiger"]
 
 
 @pytest.mark.parametrize("match", ["token", "substring"])
@@ -49,12 +47,12 @@ def test_tf_sums_to_one_and_common_terms_weigh_zero(spark, sf_dir):
 
 def test_worked_dice_scores(spark):
     lexicon = spark.createDataFrame(list(enumerate(WORDS)), "entry_no long, word string")
-    probes = spark.createDataFrame([(0, "abacati")], "probe_id long, probe string")
+    probes = spark.createDataFrame([(0, "nigh")], "probe_id long, probe string")
     scores = {WORDS[r.entry_no]: r.score for r in text.dice_similarity(probes, lexicon, min_score=0.01).collect()}
-    assert scores == pytest.approx({"abacate": 10 / 12, "abacaxi": 8 / 12, "abobora": 2 / 11,
-                                    "mexerica": 2 / 13, "abobrinha": 2 / 14})
+    # Pairs of "nigh": ni ig gh.
+    assert scores == pytest.approx({"night": 6 / 7, "nightly": 6 / 9, "eight": 4 / 7, "light": 4 / 7, "tiger": 2 / 7})
     best = text.closest_word(probes, lexicon).collect()
-    assert [(r.word, r.score) for r in best] == [("abacate", pytest.approx(10 / 12))]
+    assert [(r.word, r.score) for r in best] == [("night", pytest.approx(6 / 7))]
 
 
 def test_dice_is_symmetric_and_bounded(spark, sf_dir):
