@@ -57,7 +57,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the bytes they decode to."""
     ranks = rank_table(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks)
+    return decode(encode(docs, ranks, block_chars=6_000_000), ranks)
 
 
 STAGES = [

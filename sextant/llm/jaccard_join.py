@@ -32,7 +32,7 @@ from sextant.llm.corpus import read_documents, settled, text_of
 from sextant.llm.ngrams import LOWER, in_groups, mixed, shingles
 from sextant.session import ship_code
 
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[list, list[np.ndarray]]]:

@@ -25,7 +25,7 @@ from sextant.session import ship_code
 
 BYTE_GRAMS = 1 << 16
 RECENT = 8
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
