@@ -109,6 +109,6 @@ def test_episodes_cover_every_alarm(spark):
     raw = _frame(spark, {"shift": SHIFT, "burst": BURST})
     episodes = drift.drift_episodes(raw, width=32).collect()
     summary = {r.source: r for r in drift.drift_alarm_summary(raw, width=32).collect()}
-    assert sum(e.n_readings for e in episodes if e.source == "shift") == summary["shift"].n_alarms == 43
-    assert min(e.first_seq for e in episodes) == 59 and max(e.last_seq for e in episodes) == 134
+    assert sum(e.n_readings for e in episodes if e.source == "shift") == summary["shift"].n_alarms == len(alarms(SHIFT, 32))
+    assert min(e.first_seq for e in episodes) == alarms(SHIFT, 32)[0] and max(e.last_seq for e in episodes) == alarms(SHIFT, 32)[-1]
     assert all(e.last_seq - e.first_seq + 1 == e.n_readings for e in episodes)
