@@ -12,7 +12,10 @@ Only connections matter here, so pairs inside a component need no check. First
 each short list is checked against one pivot, the document with the fewest
 shingles of its own, which is the original where the others are edited copies of
 it. That costs one check per member however large a group is. Lists that still
-hold several components are then searched in full, which loses no link.
+hold several components are then searched in full, which loses no link. All sets
+list their shingles in one order, so the first that two partners share stands near
+the front of both; a member whose shingle stands too far back for partners of some
+size is left out of the search among those.
 
 Equal shingle sets are one node. Sets and shingles are compared by 64-bit hashes.
 """
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.llm.components import component_roots
@@ -51,39 +54,61 @@ def set_hash(found: np.ndarray) -> int:
     return int(mixed(mixed(found + place)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def common_shingles(texts: DataFrame, n: int, most: int, at_least: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``most`` of the most frequent shingles, sorted, and the documents that hold them.
+def rough_frequencies(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -> np.ndarray:
+    """How many documents hold the shingles of each of ``cells`` hash cells, over all ``texts``.
 
-    Only shingles that stand in ``at_least`` documents of a task's part are
-    counted. They order the lists; any order gives the same result.
+    A table of fixed size, summed in ``pieces``. A cell's count is that of its most
+    frequent shingle plus what the others in it add by chance, which is alike for all.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, np.uint32)
         sets = (own for _, some in shingle_sets(batches, n) for own in some)
         for group in in_groups(sets, len, 4_000_000):
-            found, times = np.unique(np.concatenate(group), return_counts=True)
-            often = times >= at_least
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
-                                             ["shingle", "n_docs"])
+            counts += np.bincount(cell_of(np.concatenate(group), cells), minlength=cells).astype(np.uint32)
+        parts = counts.reshape(pieces, -1)
+        used = np.flatnonzero(parts.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())],
+                                         ["piece", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
+                totals[piece] = totals.get(piece, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()),
+                                          pa.array([total.tobytes() for total in totals.values()], pa.binary())],
+                                         ["piece", "counts"])
+
+    out = "piece long, counts binary"
+    found = texts.mapInArrow(count, out).repartition("piece").mapInArrow(add, out).toArrow()
+    totals = np.zeros((pieces, cells // pieces), np.int64)
+    for piece, counts in zip(found["piece"].to_pylist(), found["counts"]):
+        totals[piece] = np.frombuffer(counts.as_py(), np.int64)
+    return totals.ravel()
+
+
+def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
+    """The cell of each hash; ``cells`` is a power of two."""
+    return (hashes & np.uint64(cells - 1)).astype(np.int64)
 
-    top = (texts.mapInArrow(count, "shingle long, n_docs long").groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
-           .orderBy(F.desc("n_docs"), "shingle").limit(most).toArrow())
-    found = top["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(found)
-    return found[order], top["n_docs"].to_numpy()[order]
 
+def frequency_levels(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The counts as levels of one byte each, and the highest level that a shingle without company reaches."""
+    usual = counts.mean()
+    alone = max(1, usual + 3 * np.sqrt(usual))
+    return (8 * np.log2(1 + counts)).astype(np.uint8), int(8 * np.log2(1 + alone))
 
-def described(texts: DataFrame, n: int, percent: int, common: tuple[np.ndarray, np.ndarray], kind: str) -> DataFrame:
-    """Per document: node (hash of its set), n_shingles, own (those not common), short (its short lists)."""
+
+def described(texts: DataFrame, n: int, percent: int, levels: np.ndarray, alone: int, kind: str) -> DataFrame:
+    """Per document: node (hash of its set), n_shingles, own (those in no other document), short (its short lists)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = common
         for keys, sets in shingle_sets(batches, n):
             nodes, own, short = [], [], []
             for found in sets:
-                places = np.minimum(np.searchsorted(known, found), len(known) - 1) if len(known) else None
-                n_docs = np.where(known[places] == found, times[places], 0) if len(known) else np.zeros(len(found))
+                level = levels[cell_of(found, len(levels))]
                 lists = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                short.append(found[np.argsort(n_docs, kind="stable")[:lists]].view(np.int64))
-                own.append(int((n_docs == 0).sum()))
+                short.append(found[np.argsort(level, kind="stable")[:lists]].view(np.int64))
+                own.append(int((level <= alone).sum()))
                 nodes.append(set_hash(found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, batches_type), pa.array(nodes, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
@@ -101,8 +126,7 @@ def candidates(met: DataFrame, percent: int) -> DataFrame:
     but its own misses among them in the short lists of the other.
     """
     sizes = [F.col("one.n_shingles"), F.col("other.n_shingles")]
-    least = (F.ceil(percent * sum(sizes, F.lit(0)) / (100 + percent))
-             - F.ceil(percent * F.greatest(*sizes) / 100) + 1)
+    least = needed_overlap(percent, *sizes) - F.ceil(percent * F.greatest(*sizes) / 100) + 1
     return (met.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b"), least.alias("least"))
             .agg(F.count("*").alias("met")).where("met >= least").select("a", "b"))
@@ -129,19 +153,58 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_entries(nodes: DataFrame, shared: np.ndarray) -> DataFrame:
-    """(shingle, node, n_shingles, own) for every short list that may have more than one member."""
+    """(shingle, place, node, n_shingles, own) for every short list that may have more than one member.
+
+    ``place`` is how many shingles of the set stand before this one.
+    """
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["short"]
             shingle = lists.flatten().to_numpy(zero_copy_only=False)
             lengths = np.diff(lists.offsets.to_numpy())
             row = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             keep = np.flatnonzero(in_bitmap(shared, shingle.view(np.uint64)))
             some = batch.select(["node", "n_shingles", "own"]).take(pa.array(row[keep]))
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[keep]), *some.columns],
-                                             ["shingle", "node", "n_shingles", "own"])
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[keep]), pa.array(place[keep]), *some.columns],
+                                             ["shingle", "place", "node", "n_shingles", "own"])
 
-    return nodes.mapInArrow(pick, "shingle long, node long, n_shingles long, own long")
+    return nodes.mapInArrow(pick, "shingle long, place long, node long, n_shingles long, own long")
+
+
+def needed_overlap(percent: int, one: Column, other: Column) -> Column:
+    """Shingles that two sets of these sizes must share."""
+    return F.ceil(percent * (one + other) / (100 + percent))
+
+
+def crossing_pairs(entries: DataFrame, percent: int, step: float = 1.1) -> DataFrame:
+    """Pairs (a, b) of nodes of different components that may link, from (shingle, place, member, root).
+
+    Sizes fall into classes, each ``step`` times the last. An entry joins the search
+    among partners of a class only if what follows it in its set is enough for the
+    overlap with them, and a search is held only where both classes and several components take part.
+    """
+    size = F.col("member.n_shingles")
+    class_of = lambda n: F.floor(F.log(n) / float(np.log(step)))
+    # One less than the smallest size of a class, so that rounding can't lose a partner.
+    smallest = F.greatest(F.ceil(percent * size / 100), F.floor(F.pow(F.lit(step), "partner")) - 1)
+    searched = (entries.withColumn("class", class_of(size))
+                .withColumn("partner", F.explode(F.sequence(class_of(F.ceil(percent * size / 100)),
+                                                            class_of(F.floor(100 * size / percent)))))
+                .where(size - F.col("place") >= needed_overlap(percent, size, smallest))
+                .select("shingle", F.least("class", "partner").alias("low"), F.greatest("class", "partner").alias("high"),
+                        F.struct("member.node", "member.n_shingles", "place", "class", "root").alias("entry")))
+    search = ["shingle", "low", "high"]
+    several = (searched.groupBy(*search).agg(F.min("entry.root").alias("first"), F.max("entry.root").alias("last"),
+                                                  F.min("entry.class").alias("least"), F.max("entry.class").alias("most"))
+               .where("first <> last and least = low and most = high").select(*search))
+    searched = settled(searched.join(several, search), "jaccard_join/searched")
+    one, other = (searched.withColumnRenamed("entry", name) for name in ("one", "other"))
+    rest = F.least(*(F.col(f"{name}.n_shingles") - F.col(f"{name}.place") for name in ("one", "other")))
+    return (one.join(other, search)
+            .where("one.root < other.root and (low = high or one.class <> other.class)")
+            .where(rest >= needed_overlap(percent, F.col("one.n_shingles"), F.col("other.n_shingles")))
+            .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
 
 
 def stored_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -178,7 +241,7 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFram
 
 
 def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: str = "doc_id",
-                       text_col: str = "text", most_common: int = 500_000) -> DataFrame:
+                       text_col: str = "text", cells: int = 1 << 23) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id.
 
     Two documents link when ``100 * intersection >= percent * union`` holds for
@@ -186,20 +249,21 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     words has its whole sequence as its only shingle; one without words, or with
     a null text, has none and links with nothing. ``component_id`` is the smallest
     identifier that links reach; null only where nothing
-    linked has one. ``most_common`` bounds the table of frequent
-    shingles sent to the tasks; it changes the cost, not the result. Repeated rows
-    stay. An empty table gives an empty result. Identifiers are integers.
+    linked has one. ``cells``, a power of two, is the size of the table of rough
+    frequencies that orders the lists; it changes the cost, not the result. Repeated
+    rows stay. An empty table gives an empty result. Identifiers are integers.
     """
     spark = docs.sparkSession
     ship_code(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    nodes = settled(described(texts, n, percent, common_shingles(texts, n, most_common), kind), "jaccard_join/nodes")
+    levels, alone = frequency_levels(rough_frequencies(texts, n, cells))
+    nodes = settled(described(texts, n, percent, levels, alone, kind), "jaccard_join/nodes")
 
     shared = (nodes.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
               .where("n > 1"))
     members = settled(shared_entries(nodes, marked(shared, "shingle")).distinct()
-                      .select("shingle", F.struct("own", "node", "n_shingles").alias("member")),
+                      .select("shingle", "place", F.struct("own", "node", "n_shingles").alias("member")),
                       "jaccard_join/members")
     pivots = (members.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
               .where("pivot <> last").select("shingle", "pivot"))
@@ -211,13 +275,11 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     roots = component_roots(links)
 
     rooted = (lists.join(roots, F.col("member.node") == F.col("node"), "left")
-              .select("shingle", "member", F.coalesce("root", "member.node").alias("root")))
+              .select("shingle", "place", "member", F.coalesce("root", "member.node").alias("root")))
     open_lists = (rooted.groupBy("shingle").agg(F.min("root").alias("first"), F.max("root").alias("last"))
                   .where("first <> last").select("shingle"))
     left = settled(rooted.join(open_lists, "shingle"), "jaccard_join/open")
-    one, other = (left.select("shingle", F.col("member").alias(name), F.col("root").alias(f"root_{name}"))
-                  for name in ("one", "other"))
-    crossing = candidates(one.join(other, "shingle").where("root_one < root_other"), percent)
+    crossing = crossing_pairs(left, percent)
     roots = component_roots(links.unionByName(linked(crossing, texts, percent, n)))
 
     placed = (nodes.join(roots, "node", "left")

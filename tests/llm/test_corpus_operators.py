@@ -69,19 +69,41 @@ def shingle_set(text: str) -> frozenset:
     return frozenset(tuple(low[i:i + 5]) for i in range(max(1, len(low) - 4))) if low else frozenset()
 
 
-def test_jaccard_components(docs, texts):
+def brute_force_components(texts: dict[int, str]) -> tuple[dict[int, int], dict[int, int]]:
+    """Size of every shingle set, and the smallest identifier that links reach."""
     sets = {doc_id: shingle_set(text) for doc_id, text in texts.items()}
-    root = {doc_id: doc_id for doc_id in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    root, before = {doc_id: doc_id for doc_id in sets}, None
+    while root != before:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {doc_id: len(found) for doc_id, found in sets.items()}, root
+
+
+def test_jaccard_components(docs, texts):
+    sizes, root = brute_force_components(texts)
     got = by_id(jaccard_join.jaccard_components(docs))
-    assert {k: (row.n_shingles, row.component_id) for k, row in got.items()} == {k: (len(sets[k]), root[k]) for k in sets}
+    assert {k: (row.n_shingles, row.component_id) for k, row in got.items()} == {k: (sizes[k], root[k]) for k in sizes}
     assert Counter(root.values())[40] == 20
 
 
+@pytest.mark.parametrize("cells", [1 << 10, 1 << 23])
+def test_copies_edited_near_the_limit(spark, cells):
+    # Made up: copies share some edits and differ in length, so that many pairs are just above or below the limit.
+    rnd, texts = random.Random(8), {}
+    for base in (words(71, 30), words(72, 90), words(73, 200)):
+        for _ in range(60):
+            text = list(base[:len(base) - rnd.randint(0, len(base) // 5)])
+            for place in rnd.sample(range(0, len(text), 6), rnd.randint(0, len(text) // 24 + 1)):
+                text[place] = f"edit{rnd.randint(0, 2)}"
+            texts[len(texts)] = " ".join(text)
+    got = jaccard_join.jaccard_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), cells=cells)
+    root = brute_force_components(texts)[1]
+    assert {row.doc_id: row.component_id for row in got.collect()} == root
+    assert len(set(root.values())) > 3
+
+
 def test_copies_linked_only_through_each_other(spark):
     # Made up: each text differs from the one before by two words in 100, and the original is missing.
     chain, rows = words(3, 100), []
