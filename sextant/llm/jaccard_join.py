@@ -54,11 +54,12 @@ def set_hash(found: np.ndarray) -> int:
     return int(mixed(mixed(found + place)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def rough_frequencies(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -> np.ndarray:
-    """How many documents hold the shingles of each of ``cells`` hash cells, over all ``texts``.
+def frequency_levels(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -> tuple[np.ndarray, int]:
+    """How frequent the shingles of each of ``cells`` hash cells are over all ``texts``, on a log scale of one byte.
 
     A table of fixed size, summed in ``pieces``. A cell's count is that of its most
-    frequent shingle plus what the others in it add by chance, which is alike for all.
+    frequent shingle plus what the others in it add by chance, which is alike for
+    all. Second comes the highest level that a shingle of one document reaches.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
@@ -76,15 +77,20 @@ def rough_frequencies(texts: DataFrame, n: int, cells: int, pieces: int = 1024)
             for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
                 totals[piece] = totals.get(piece, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()),
-                                          pa.array([total.tobytes() for total in totals.values()], pa.binary())],
-                                         ["piece", "counts"])
+                                          pa.array([total.sum() for total in totals.values()], pa.int64()),
+                                          pa.array([level(total).tobytes() for total in totals.values()], pa.binary())],
+                                         ["piece", "total", "levels"])
+
+    def level(count: np.ndarray) -> np.ndarray:
+        return (8 * np.log2(1 + count)).astype(np.uint8)
 
-    out = "piece long, counts binary"
-    found = texts.mapInArrow(count, out).repartition("piece").mapInArrow(add, out).toArrow()
-    totals = np.zeros((pieces, cells // pieces), np.int64)
-    for piece, counts in zip(found["piece"].to_pylist(), found["counts"]):
-        totals[piece] = np.frombuffer(counts.as_py(), np.int64)
-    return totals.ravel()
+    found = (texts.mapInArrow(count, "piece long, counts binary").repartition("piece")
+             .mapInArrow(add, "piece long, total long, levels binary").toArrow())
+    levels = np.zeros((pieces, cells // pieces), np.uint8)
+    for piece, own in zip(found["piece"].to_pylist(), found["levels"]):
+        levels[piece] = np.frombuffer(own.as_py(), np.uint8)
+    usual = sum(found["total"].to_pylist()) / cells
+    return levels.ravel(), int(level(np.array(max(1, usual + 3 * np.sqrt(usual)))))
 
 
 def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
@@ -92,13 +98,6 @@ def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
     return (hashes & np.uint64(cells - 1)).astype(np.int64)
 
 
-def frequency_levels(counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The counts as levels of one byte each, and the highest level that a shingle without company reaches."""
-    usual = counts.mean()
-    alone = max(1, usual + 3 * np.sqrt(usual))
-    return (8 * np.log2(1 + counts)).astype(np.uint8), int(8 * np.log2(1 + alone))
-
-
 def described(texts: DataFrame, n: int, percent: int, levels: np.ndarray, alone: int, kind: str) -> DataFrame:
     """Per document: node (hash of its set), n_shingles, own (those in no other document), short (its short lists)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +256,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     ship_code(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    levels, alone = frequency_levels(rough_frequencies(texts, n, cells))
+    levels, alone = frequency_levels(texts, n, cells)
     nodes = settled(described(texts, n, percent, levels, alone, kind), "jaccard_join/nodes")
 
     shared = (nodes.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
