@@ -8,10 +8,12 @@ id: the greater lastUpdated wins, and on equal lastUpdated the later arrival
 decided by a ``max_by`` over their current row and the batch; other rows are
 carried over unchanged.
 
-Each batch writes a new table version numbered by its batch id
-(``sources.versions``), so readers always see whole versions. A batch whose
-number is not above the current version has already been merged and is
-skipped: replays after a restart change nothing.
+A batch only appends the changed rows, as a finished folder of their own, so what
+it writes depends on its own size, not on the table's. The table at any moment is
+the winner per id among all finished folders; after ``compact_after`` batches the
+winners are written as one whole table, from which later reads start
+(``sources.versions``). The winner is a maximum, so a batch that is replayed, by a
+restart or under a new checkpoint, changes nothing. One stream writes a table at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.plans.records import CLEAN_SOURCE_NAMES, clean_engagements, clean_names, page_records
-from sextant.sources.versions import latest_version, read_latest, write_version
+from sextant.sources.versions import latest_version, list_versions, write_version
 
 ARRIVAL = ["_updated", "_fetched_us", "_extract_id", "_page_no", "_position"]
 
@@ -44,36 +46,29 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col("_b").getField(c).alias(c) for c in value_cols])
 
 
-def merge_batch(spark: SparkSession, pages: DataFrame, batch_id: int, table_root: str) -> bool:
-    """Merge one batch of pages into the table; False when the batch was already merged.
+def _folders(spark: SparkSession, table_root: str) -> tuple[list[str], list[str], int]:
+    """The whole table last written (if any), the changes since, and the number of the last change."""
+    whole = latest_version(spark, f"{table_root}/whole")
+    changes = list_versions(spark, f"{table_root}/changes")
+    upto = -1 if whole is None else whole[0]
+    return ([] if whole is None else [whole[1]], [path for number, path in changes if number > upto],
+            max([upto, *(number for number, _ in changes)]))
 
-    Only ids present in the batch are re-decided: current rows of those ids
-    meet the batch in a ``max_by`` per id, and every other current row passes
-    through an anti join against the batch's id list unchanged. The current
-    table is scanned and rewritten, and shuffled only when the batch's id list
-    is too large for adaptive execution to broadcast.
-    """
-    current = latest_version(spark, table_root)
-    if current is not None and current[0] >= batch_id:
-        return False
-    incoming = newest_versions(prepare_batch(pages))
-    if current is None:
-        merged = incoming
-    else:
-        table = spark.read.parquet(current[1])
-        ids = incoming.select(F.col("engagement_id").alias("_id"))
-        same = table["engagement_id"].eqNullSafe(ids["_id"])
-        untouched = table.join(ids, on=same, how="left_anti")
-        touched = table.join(ids, on=same, how="left_semi")
-        merged = untouched.unionByName(newest_versions(touched.unionByName(incoming)))
-    write_version(merged, table_root, batch_id)
-    return True
+
+def merge_batch(spark: SparkSession, pages: DataFrame, table_root: str, compact_after: int = 20) -> None:
+    """Merge one batch of pages into the table."""
+    write_version(newest_versions(prepare_batch(pages)), f"{table_root}/changes", _folders(spark, table_root)[2] + 1)
+    whole, changes, last = _folders(spark, table_root)
+    if len(changes) >= compact_after:
+        write_version(newest_versions(spark.read.parquet(*whole, *changes)), f"{table_root}/whole", last)
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The latest merged version, without the arrival bookkeeping columns."""
-    latest = read_latest(spark, table_root)
-    return None if latest is None else latest.drop(*ARRIVAL)
+    """The table after the last finished batch, without the arrival bookkeeping columns."""
+    whole, changes, _ = _folders(spark, table_root)
+    if not whole and not changes:
+        return None
+    return newest_versions(spark.read.parquet(*whole, *changes)).drop(*ARRIVAL)
 
 
 def run_upsert_stream(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str, schema,
@@ -87,7 +82,7 @@ def run_upsert_stream(spark: SparkSession, source_dir: str, table_root: str, che
               .option("recursiveFileLookup", "true").parquet(source_dir))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, table_root)
+        merge_batch(batch.sparkSession, batch, table_root)
 
     query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())

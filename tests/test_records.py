@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sextant.functions.text import normalize_name
 from sextant.plans import records
+from sextant.sources.versions import latest_version
 
 
 def test_name_rules():
@@ -34,8 +35,10 @@ def test_small_caps_keep_the_page_that_reaches_the_cap(spark, sf_dir):
 
 def test_snapshot_round_trip(spark, sf_dir, scratch):
     pages = spark.read.parquet(f"{sf_dir}/engagement_pages.parquet")
-    folder = os.path.join(scratch, "snapshots-round-trip")
-    records.export_snapshots(pages, folder)
+    root = os.path.join(scratch, "snapshots-round-trip")
+    records.export_snapshots(pages.limit(1), root)
+    folder = records.export_snapshots(pages, root)
+    assert latest_version(spark, root)[1].endswith(folder)
     sent = sorted(json.dumps(r, sort_keys=True) for p in pages.collect() for r in json.loads(p["payload"])["results"])
     back = spark.read.text(folder).collect()
     assert sorted(json.dumps(json.loads(r["value"]), sort_keys=True) for r in back) == sent

@@ -1,6 +1,7 @@
 """Streams equal their batch counterparts across batches, a restart and a replay."""
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -69,12 +70,37 @@ def test_upsert_stream_equals_newest_versions(spark, scratch, sf_dir):
             run_upsert_stream(spark, src, table, ckpt, ENGAGEMENT_PAGES_SCHEMA)
     run_upsert_stream(spark, src, table, ckpt, ENGAGEMENT_PAGES_SCHEMA)
     before = sorted(map(tuple, current_table(spark, table).select("engagement_id", "lastupdated").collect()))
-    assert not merge_batch(spark, pages, 1, table)
+    merge_batch(spark, pages, table)
     after = sorted(map(tuple, current_table(spark, table).select("engagement_id", "lastupdated").collect()))
     expect = newest_versions(prepare_batch(pages)).select("engagement_id", "lastupdated")
     assert before == after == sorted(map(tuple, expect.collect()))
 
 
+def test_upsert_under_a_new_checkpoint_and_after_compaction(spark, scratch):
+    # Made-up records: ids 0 to 3, then 2 to 5 updated later, then a late old version of id 5.
+    def page(extract, ids, updated):
+        results = [{"engagement": {"id": i, "lastUpdated": updated, "createdAt": 1}, "associations": {"companyIds": [7]},
+                    "metadata": {"subject": f"extract {extract}"}} for i in ids]
+        return spark.createDataFrame([(extract, "recent", 0, T0 + dt.timedelta(days=extract), json.dumps({"results": results}))],
+                                     "extract_id long, feed string, page_no int, fetched_at timestamp, payload string")
+
+    batches = [page(1, range(4), 10), page(2, range(2, 6), 20), page(3, [5], 15)]
+    for compact_after in (20, 2):
+        table = os.path.join(scratch, f"upsert-compact-{compact_after}")
+        for batch in [*batches, batches[0]]:
+            merge_batch(spark, batch, table, compact_after)
+        got = {r.engagement_id: r.metadata_subject for r in current_table(spark, table).collect()}
+        assert got == {i: f"extract {1 if i < 2 else 2}" for i in range(6)}
+        assert os.path.isdir(os.path.join(table, "whole")) == (compact_after == 2)
+
+    base = os.path.join(scratch, "upsert-new-checkpoint")
+    schema = batches[0].schema
+    for i, batch in enumerate(batches[:2]):
+        batch.write.parquet(f"{base}/src-{i}/p")
+        run_upsert_stream(spark, f"{base}/src-{i}", f"{base}/table", f"{base}/checkpoint-{i}", schema)
+    assert current_table(spark, f"{base}/table").count() == 6
+
+
 def test_upsert_result_does_not_depend_on_batch_size(spark, scratch, sf_dir):
     pages = spark.read.parquet(f"{sf_dir}/engagement_pages.parquet")
     rows = sorted(pages.collect(), key=lambda r: (r.fetched_at, r.extract_id, r.page_no))
