@@ -1,10 +1,11 @@
 """Tree classifiers on sensor readings: training, scoring, votes, error counts and sweeps.
 
 Classes are indexed once, on the training table, most frequent first (ties to
-the smaller name), and the test table uses that same mapping. Features of
-both tables are assembled once and persisted around all fits. Every model
-scores the same persisted test frame and writes its own prediction column,
-so comparing, voting and counting errors need no join.
+the smaller name), and the test table uses that same mapping. The training
+features are persisted while models are fitted. Every model writes its own
+prediction column into one frame of test rows, so comparing, voting and counting
+errors need no join. The three multiclass models are fitted once for the same
+training rows and kept in the shared folder: the vote and the error counts load them.
 
 Quality metrics are aggregates over the (label, prediction) counts: accuracy
 and per-class F1 weighted by the actual class counts, which is what Spark's
@@ -13,6 +14,7 @@ and per-class F1 weighted by the actual class counts, which is what Spark's
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from multiprocessing.pool import ThreadPool
 
@@ -25,7 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.operators.relational import rate
+from sextant.session import run_folder, shared_dir
 from sextant.sources.tables import load_table
+from sextant.sources.versions import read_latest, write_version
 
 FEATURES = ["hora", "minuto", "temp_minima", "temp_maxima", "latitude_media", "longitude_media"]
 LABEL = "classe"
@@ -61,7 +65,7 @@ def label_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare(train: DataFrame, test: DataFrame, binary: bool = False,
             positive: str = ALERT) -> tuple[DataFrame, DataFrame, PipelineModel]:
-    """Assemble features and index labels (fitted on training data); persist both frames.
+    """Assemble features and index labels (fitted on training data).
 
     With ``binary`` the label is 1.0 for the ``positive`` class and 0.0 otherwise.
     """
@@ -77,9 +81,7 @@ def prepare(train: DataFrame, test: DataFrame, binary: bool = False,
         train, test = train.withColumn("label", label), test.withColumn("label", label)
     model = Pipeline(stages=stages).fit(train)
     keep = [LABEL, "label", "features"]
-    train_f, test_f = (dealt(model.transform(part).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
-                       for part in (train, test))
-    return train_f, test_f, model
+    return dealt(model.transform(train).select(*keep)), model.transform(test).select(*keep), model
 
 
 def dealt(features: DataFrame, partitions: int = 64) -> DataFrame:
@@ -110,13 +112,40 @@ def estimator(kind: str, size: int | None = None, max_depth: int = 5, seed: int
     raise ValueError(kind)
 
 
+def fit_models(train_f: DataFrame, specs: Sequence[tuple[str, str, int | None]]) -> list:
+    """A fitted model for each (name, kind, size); it predicts into the column ``name``."""
+    train_f.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return [estimator(kind, size, prediction=name).fit(train_f) for name, kind, size in specs]
+    finally:
+        train_f.unpersist()
+
+
 def score_models(train_f: DataFrame, test_f: DataFrame, specs: Sequence[tuple[str, str, int | None]]) -> DataFrame:
     """Fit each (name, kind, size) on training data and add its prediction column ``name`` to the test frame."""
-    scored = test_f
-    for name, kind, size in specs:
-        model = estimator(kind, size, prediction=name).fit(train_f)
-        scored = model.transform(scored).drop(f"{name}_raw", f"{name}_prob")
-    return scored
+    return PipelineModel(fit_models(train_f, specs)).transform(test_f).select(*test_f.columns, *[s[0] for s in specs])
+
+
+def kept_models(train: DataFrame, specs: Sequence[tuple[str, str, int | None]], models_dir: str | None = None) -> PipelineModel:
+    """Label index, features and the multiclass models of ``specs``, fitted on the first call for the same rows.
+
+    They are known by the specs and an order-free hash of the training rows.
+    """
+    spark = train.sparkSession
+    models_dir = models_dir or f"{shared_dir(spark)}/sextant/sensor_models"
+    row = F.xxhash64(LABEL, *FEATURES).cast("decimal(38,0)")
+    rows = usable(train).agg(F.count("*"), F.sum(row)).first()
+    known = f"{models_dir}/{hashlib.sha256(repr((list(specs), SEED, tuple(rows))).encode()).hexdigest()}"
+    entry = read_latest(spark, known)
+    if entry is not None:
+        return PipelineModel.load(entry.first()["folder"])
+    train_f, _, preparation = prepare(train, train)
+    model = PipelineModel([*preparation.stages, *fit_models(train_f, specs)])
+    folder = run_folder(spark, "fitted", models_dir)
+    model.save(folder)
+    # Only a finished model gets an entry.
+    write_version(spark.createDataFrame([(folder,)], "folder string"), known, 0)
+    return model
 
 
 def classification_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -148,19 +177,20 @@ def _long(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     return scored.select(LABEL, "label", pairs.alias("_m")).select(LABEL, "label", "_m.model", "_m.prediction")
 
 
-def compare_classifiers(train: DataFrame, test: DataFrame, specs=MULTICLASS_MODELS) -> DataFrame:
+def compare_classifiers(train: DataFrame, test: DataFrame, specs=MULTICLASS_MODELS,
+                        models_dir: str | None = None) -> DataFrame:
     """Each model's test size, accuracy and weighted F1."""
-    train_f, test_f, _ = prepare(train, test)
-    scored = score_models(train_f, test_f, specs)
+    scored = kept_models(train, specs, models_dir).transform(usable(test))
     metrics = classification_metrics(_long(scored, [s[0] for s in specs]), group=["model"])
     return metrics.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1")
 
 
-def alert_error_counts(train: DataFrame, test: DataFrame, specs=MULTICLASS_MODELS, positive: str = ALERT) -> DataFrame:
+def alert_error_counts(train: DataFrame, test: DataFrame, specs=MULTICLASS_MODELS, positive: str = ALERT,
+                       models_dir: str | None = None) -> DataFrame:
     """Per model: missed alerts and false alerts on the test rows, with their rates."""
-    train_f, test_f, model = prepare(train, test)
+    model = kept_models(train, specs, models_dir)
     alert = positive_index(model, positive)
-    scored = _long(score_models(train_f, test_f, specs), [s[0] for s in specs])
+    scored = _long(model.transform(usable(test)), [s[0] for s in specs])
     is_alert = F.col(LABEL) == positive
     said_alert = F.col("prediction") == alert
     out = scored.groupBy("model").agg(
@@ -178,10 +208,10 @@ def majority_vote(first: Column, second: Column, third: Column) -> Column:
     return F.when(second == third, second).otherwise(first)
 
 
-def classifier_vote(train: DataFrame, test: DataFrame, specs=MULTICLASS_MODELS) -> DataFrame:
+def classifier_vote(train: DataFrame, test: DataFrame, specs=MULTICLASS_MODELS,
+                    models_dir: str | None = None) -> DataFrame:
     """Majority class of the three models per test row, and how many votes are right."""
-    train_f, test_f, _ = prepare(train, test)
-    scored = score_models(train_f, test_f, specs)
+    scored = kept_models(train, specs, models_dir).transform(usable(test))
     names = [s[0] for s in specs]
     vote = majority_vote(*[F.col(n) for n in names])
     return scored.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(vote == F.col("label")).alias("n_correct")) \
@@ -208,14 +238,16 @@ def _sweep(train: DataFrame, test: DataFrame, kind: str, values: Sequence[int],
     est = estimator(kind, size=1 if kind == "random_forest" else None)
     grid_param = est.numTrees if kind == "random_forest" else est.maxDepth
     maps = ParamGridBuilder().addGrid(grid_param, list(values)).build()
+    train_f.persist(StorageLevel.MEMORY_AND_DISK)
     fits = est.fitMultiple(train_f, maps)
     with ThreadPool(processes=max(1, min(parallelism, len(maps)))) as pool:
         models = dict(pool.imap_unordered(lambda _: next(fits), range(len(maps))))
-    frames = [models[i].transform(test_f).select(F.lit(v).cast("int").alias(param), "label", "prediction")
-              for i, v in enumerate(values)]
-    scored = frames[0]
-    for f in frames[1:]:
-        scored = scored.unionByName(f)
+    train_f.unpersist()
+    scored, names = test_f, [str(v) for v in values]
+    for i, name in enumerate(names):
+        model = models[i].setPredictionCol(name).setRawPredictionCol(f"{name}_raw").setProbabilityCol(f"{name}_prob")
+        scored = model.transform(scored).drop(f"{name}_raw", f"{name}_prob")
+    scored = _long(scored, names).withColumn(param, F.col("model").cast("int"))
     return classification_metrics(scored, group=[param]).select(param, "weighted_f1", "accuracy").orderBy(param)
 
 

@@ -194,13 +194,13 @@ def _strings(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def _prefix_grams(strings: DataFrame, gram_rank: DataFrame, min_score: float) -> DataFrame:
-    """(s, gram) for the grams of each string's filtering prefix under the global gram order."""
+    """(s, ng, gram) for the grams of each string's filtering prefix under the global gram order."""
     needed = F.ceil(F.col("ng") * F.lit(min_score / (2.0 - min_score)) - F.lit(1e-9))
     prefix_len = F.greatest(F.least(F.col("ng") - needed + 1, F.col("ng")), F.lit(1))
-    exploded = strings.filter(F.col("ng") > 0).select("s", prefix_len.alias("_p"), F.explode("grams").alias("gram"))
+    exploded = strings.filter(F.col("ng") > 0).select("s", "ng", prefix_len.alias("_p"), F.explode("grams").alias("gram"))
     ranked = exploded.join(gram_rank, on="gram")
     w = Window.partitionBy("s").orderBy(F.col("_freq").asc(), F.col("gram").asc())
-    return ranked.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= F.col("_p")).select("s", "gram")
+    return ranked.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= F.col("_p")).select("s", "ng", "gram")
 
 
 def _score(shared, na, nb):
@@ -217,9 +217,11 @@ def similar_strings(probes: DataFrame, words: DataFrame, min_score: float) -> Da
     exploded = (probes.select(F.explode("grams").alias("gram"))
                 .unionByName(words.select(F.explode("grams").alias("gram"))))
     gram_rank = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-    p_pre = _prefix_grams(probes, gram_rank, min_score).withColumnRenamed("s", "p")
-    w_pre = _prefix_grams(words, gram_rank, min_score).withColumnRenamed("s", "w")
-    candidates = p_pre.join(w_pre, on="gram").select("p", "w").distinct()
+    p_pre = _prefix_grams(probes, gram_rank, min_score).withColumnsRenamed({"s": "p", "ng": "pn"})
+    w_pre = _prefix_grams(words, gram_rank, min_score).withColumnsRenamed({"s": "w", "ng": "wn"})
+    # Strings of too different sizes can't reach the score even if one holds all grams of the other.
+    reachable = _score(F.least("pn", "wn"), F.col("pn"), F.col("wn")) >= min_score
+    candidates = p_pre.join(w_pre, on="gram").where(reachable).select("p", "w").distinct()
     p = probes.select(F.col("s").alias("p"), F.col("grams").alias("pg"), F.col("ng").alias("pn"))
     w = words.select(F.col("s").alias("w"), F.col("grams").alias("wg"), F.col("ng").alias("wn"))
     scored = (candidates.join(p, on="p").join(w, on="w")

@@ -38,13 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the checkpoint folder the session names; failing that, the
     session's warehouse folder. Both are cluster-wide locations, never a
-    machine-local scratch folder.
+    machine-local scratch folder; on a cluster, a warehouse on a local disk is refused.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir")
+        if path.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"executors may not share {path}: set spark.checkpoint.dir to a folder of the cluster's storage")
     return path.rstrip("/")
 
 

@@ -59,6 +59,24 @@ def test_vote_and_error_counts(spark, tables):
         assert r["non_alerts"] + r["alerts"] == vote["n_test"]
 
 
+def test_vote_and_error_counts_load_the_fitted_models(spark, tables, scratch, monkeypatch):
+    train, test = tables
+    folder = f"{scratch}/kept-models"
+    accuracy = {r.model: r.accuracy for r in classify.compare_classifiers(train, test, models_dir=folder).collect()}
+
+    def fit_again(*args, **kwargs):
+        raise AssertionError("a model was fitted again")
+
+    monkeypatch.setattr(classify, "estimator", fit_again)
+    monkeypatch.setattr(classify, "prepare", fit_again)
+    assert classify.classifier_vote(train.repartition(3), test, models_dir=folder).first()["n_test"] > 0
+    assert len(classify.alert_error_counts(train, test, models_dir=folder).collect()) == 3
+    again = classify.compare_classifiers(train, test, models_dir=folder).collect()
+    assert {r.model: r.accuracy for r in again} == accuracy
+    with pytest.raises(AssertionError):
+        classify.classifier_vote(train.limit(50), test, models_dir=folder)
+
+
 def test_binary_comparison_and_sweeps(spark, tables):
     train, test = tables
     binary = classify.alert_classifier_comparison(train, test).collect()
