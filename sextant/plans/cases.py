@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.functions.dates import iso_date_prefix, iso_week, iso_year, weekday, weekday_name
-from sextant.functions.text import blank_to_null, digits_to_int, is_known, latin1_repair, normalize_label, strip_lower
+from sextant.functions.text import blank_to_null, digits_to_int, is_known, latin1_repair, normalize_label, repair_encoding, strip_lower
 from sextant.operators.relational import distinct_rows, rate, top_k
 from sextant.session import run_folder
 from sextant.sources.tables import NOTIFICATION_FIELDS, load_table
@@ -731,9 +731,9 @@ GROUP BY municipio ORDER BY positives DESC, municipio ASC NULLS FIRST LIMIT 5
 """
 
 
-def _city_counts(raw: DataFrame) -> DataFrame:
+def _city_counts(raw: DataFrame, *also_by: str) -> DataFrame:
     tested = is_known(F.col("resultado_teste"))
-    return distinct_rows(raw).groupBy("estado", "municipio").agg(
+    return distinct_rows(raw).groupBy("estado", "municipio", *also_by).agg(
         F.count(F.lit(1)).alias("notifications"),
         F.count_if(tested).alias("tests"),
         F.count_if(_positive()).alias("positives"),
@@ -792,3 +792,72 @@ SELECT estado, municipio, count(*) AS notifications,
 FROM d GROUP BY estado, municipio
 """
 
+
+def match_places(places: DataFrame, cities: DataFrame) -> DataFrame:
+    """``places`` (municipio_ibge, estado, municipio and more) with the ``listed`` city code each belongs to, or null.
+
+    A code on the list decides. Failing that, state and city name do, once damaged
+    encoding is repaired and case and outer white space are ignored; of several
+    listed cities with that name the smallest code wins.
+    """
+    codes = cities.select(F.col("municipio_ibge").alias("_by_code")).distinct()
+    names = (cities.groupBy(strip_lower(F.col("estado")).alias("_state"), strip_lower(F.col("municipio")).alias("_city"))
+             .agg(F.min("municipio_ibge").alias("_by_name")))
+    return (places.withColumns({"_code": blank_to_null(F.col("municipio_ibge")).try_cast("long"),
+                                "_state": strip_lower(repair_encoding(F.col("estado"))),
+                                "_city": strip_lower(repair_encoding(F.col("municipio")))})
+            .join(codes, F.col("_code") == F.col("_by_code"), "left")
+            .join(names, ["_state", "_city"], "left")
+            .withColumn("listed", F.coalesce("_by_code", "_by_name"))
+            .drop("_code", "_state", "_city", "_by_code", "_by_name"))
+
+
+def municipality_case_report(raw: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cases of every listed city, and the distinct notifications that belong to none.
+
+    Notifications are counted per stored place before places are matched, so the
+    joins see one row per spelling, however many cases a city has.
+    """
+    places = match_places(_city_counts(raw, "municipio_ibge"), cities)
+    sums = ["notifications", "tests", "positives", "deaths"]
+    counts = (places.where("listed is not null").groupBy("listed")
+              .agg(*[F.sum(c).alias(c) for c in sums]).withColumnRenamed("listed", "_listed"))
+    report = (cities.join(counts, F.col("municipio_ibge") == F.col("_listed"), "left")
+              .select("municipio_ibge", "estado", "municipio", *[F.coalesce(c, F.lit(0)).alias(c) for c in sums])
+              .withColumn("non_positive_rate", rate(F.col("tests") - F.col("positives"), F.col("tests"))))
+    key = ["municipio_ibge", "estado", "municipio"]
+    nowhere = places.where("listed is null").select(*[F.col(c).alias(f"_{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return report, distinct_rows(raw).join(nowhere, same, "left_semi")
+
+
+def municipality_case_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report and the notifications that match no listed city; return the written report."""
+    report, unmatched = municipality_case_report(notifications(spark, data_dir), load_table(spark, data_dir, "municipalities"))
+    folder = run_folder(spark, "municipality_case_report", out_dir)
+    report.write.mode("errorifexists").parquet(f"{folder}/report")
+    unmatched.write.mode("errorifexists").parquet(f"{folder}/unmatched")
+    return spark.read.parquet(f"{folder}/report")
+
+
+def _duck_folded(value: str) -> str:
+    return f"lower(regexp_replace({value}, '^\\s+|\\s+$', '', 'g'))"
+
+
+MUNICIPALITY_CASE_REPORT_SQL = f"""{_DISTINCT},
+n AS (SELECT {_duck_folded('estado')} AS s, {_duck_folded('municipio')} AS c, min(municipio_ibge) AS code
+      FROM municipalities GROUP BY ALL),
+p AS (SELECT *, TRY_CAST(nullif(nullif(municipio_ibge, 'Null'), '') AS BIGINT) AS own,
+             {_duck_folded(f"coalesce({_duck_latin1_repair('estado')}, estado)")} AS s,
+             {_duck_folded(f"coalesce({_duck_latin1_repair('municipio')}, municipio)")} AS c FROM d),
+m AS (SELECT CASE WHEN p.own IN (SELECT municipio_ibge FROM municipalities WHERE municipio_ibge IS NOT NULL)
+                  THEN p.own ELSE n.code END AS code,
+             resultado_teste, evolucao_caso FROM p LEFT JOIN n ON p.s = n.s AND p.c = n.c),
+g AS (SELECT code, count(*) AS notifications, count(*) FILTER (WHERE resultado_teste NOT IN ('Null', '')) AS tests,
+             count(*) FILTER (WHERE resultado_teste = 'Positivo') AS positives,
+             count(*) FILTER (WHERE evolucao_caso = 'Óbito') AS deaths FROM m GROUP BY code)
+SELECT l.municipio_ibge, l.estado, l.municipio, coalesce(notifications, 0) AS notifications, coalesce(tests, 0) AS tests,
+       coalesce(positives, 0) AS positives, coalesce(deaths, 0) AS deaths,
+       CASE WHEN tests > 0 THEN (tests - positives) / tests END AS non_positive_rate
+FROM municipalities l LEFT JOIN g ON l.municipio_ibge = g.code
+"""

@@ -51,3 +51,19 @@ def test_symptom_positivity_and_city_curves(spark, sf_dir):
     state = cases.state_weekly_positives(raw)
     joined = city.join(state, on=["estado", "iso_year", "iso_week"], how="full")
     assert joined.filter(F.col("p").isNull() | F.col("positives").isNull() | (F.col("p") != F.col("positives"))).count() == 0
+
+
+def test_cities_are_matched_by_code_then_by_repaired_name(spark):
+    # Made-up notifications; the third has its city name stored as UTF-8 read as Latin-1.
+    cities = spark.createDataFrame([(1, "São Luz", "PARANÁ", 41), (2, "Vila", "ACRE", 12), (3, "Vila", "ACRE", 12), (4, "Só", "ACRE", 12)],
+                                   "municipio_ibge long, municipio string, estado string, estado_ibge int")
+    fields = ["id", "municipio_ibge", "estado", "municipio", "resultado_teste", "evolucao_caso"]
+    rows = [("a", "1", "Null", None, "Positivo", "Óbito"), ("a", "1", "Null", None, "Positivo", "Óbito"),
+            ("b", "99", "PARANÁ", "são luz ", "Negativo", None), ("c", "Null", "PARANÁ", "São Luz".encode().decode("latin-1"), "", None),
+            ("d", None, "ACRE", "VILA", "Null", "Óbito"), ("e", None, "PARANÁ", "Sao Luz", "Positivo", None),
+            ("f", None, None, None, None, None)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in fields)).withColumn("sexo", F.lit("Feminino"))
+    report, unmatched = cases.municipality_case_report(raw, cities)
+    got = {r.municipio_ibge: tuple(r)[3:] for r in report.collect()}
+    assert got == {1: (3, 2, 1, 1, 0.5), 2: (1, 0, 0, 1, None), 3: (0, 0, 0, 0, None), 4: (0, 0, 0, 0, None)}
+    assert sorted(r.id for r in unmatched.collect()) == ["e", "f"]
