@@ -90,13 +90,21 @@ def load_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cases, quarantine
 
 
-def notifications_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed case table and its quarantine; return the written case table."""
-    cases, quarantine = load_cases(notifications(spark, data_dir))
-    folder = run_folder(spark, "notifications_load", out_dir)
+def write_cases(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the typed case table and its quarantine; return the written case table.
+
+    ``raw`` may come from the stored table or from a text export (``sources.tables``).
+    """
+    cases, quarantine = load_cases(raw)
+    folder = run_folder(raw.sparkSession, "notifications_load", out_dir)
     cases.write.mode("errorifexists").parquet(f"{folder}/cases")
     quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/cases")
+    return raw.sparkSession.read.parquet(f"{folder}/cases")
+
+
+def notifications_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the stored notifications."""
+    return write_cases(notifications(spark, data_dir), out_dir)
 
 
 NOTIFICATIONS_LOAD_SQL = f"""{_DISTINCT}

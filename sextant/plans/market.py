@@ -76,13 +76,21 @@ def load_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, quarantine
 
 
-def quotes_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed quote table and its quarantine; return the written quote table."""
-    typed, quarantine = load_quotes(quotes(spark, data_dir))
-    folder = run_folder(spark, "quotes_load", out_dir)
+def write_quotes(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the typed quote table and its quarantine; return the written quote table.
+
+    ``raw`` may come from the stored table or from a text export (``sources.tables``).
+    """
+    typed, quarantine = load_quotes(raw)
+    folder = run_folder(raw.sparkSession, "quotes_load", out_dir)
     typed.write.mode("errorifexists").parquet(f"{folder}/quotes")
     quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quotes")
+    return raw.sparkSession.read.parquet(f"{folder}/quotes")
+
+
+def quotes_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the stored quotes."""
+    return write_quotes(quotes(spark, data_dir), out_dir)
 
 
 QUOTES_LOAD_SQL = f"""{_DISTINCT}

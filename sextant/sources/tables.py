@@ -135,6 +135,20 @@ def read_positional(spark: SparkSession, path: str, schema: T.StructType = NOTIF
             .csv(path))
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = False,
+                null: str = "") -> DataFrame:
+    """Read delimited text with values taken by position, exactly as written.
+
+    A value with a separator, quotation mark (doubled) or line break stands in
+    quotation marks. ``null`` is the field that stands for null. Because records
+    may span lines, a file is read by one task: large exports should have many files.
+    """
+    return (spark.read.schema(schema)
+            .options(sep=sep, header=header, nullValue=null, escape='"', multiLine=True, lineSep="\n", enforceSchema=True,
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+            .csv(path))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header; types are inferred only when no schema is given."""
     reader = spark.read.option("header", True)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sextant.plans import cases
 from sextant.sources import tables, versions
@@ -25,6 +26,17 @@ def test_positional_read_tolerates_short_lines_and_quotes(spark, scratch):
     assert cases.positive_count(df).first()["positives"] == 1
 
 
+def test_export_reads_values_exactly(spark, scratch):
+    # A made-up export with a quoted separator, quotation marks, a line break, outer spaces and an empty text.
+    folder = os.path.join(scratch, "export")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write('id,note\n1," a, ""b""\r\nc "\n2,\\N\n3,""\n4, d \n')
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType())])
+    rows = tables.read_export(spark, folder, schema, header=True, null="\\N").collect()
+    assert [tuple(r) for r in rows] == [(1, ' a, "b"\r\nc '), (2, None), (3, ""), (4, " d ")]
+
+
 def test_csv_and_json_round_trip(spark, scratch, sf_dir):
     quotes = spark.read.parquet(f"{sf_dir}/quotes.parquet").limit(50)
     csv_dir = os.path.join(scratch, "quotes-csv")
