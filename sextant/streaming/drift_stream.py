@@ -120,7 +120,10 @@ def run_drift_alarm_stream(spark, source_dir: str, output_dir: str, checkpoint_d
     """Process every reading file now in ``source_dir`` and append alarms to ``output_dir``.
 
     Progress and per-source state live in ``checkpoint_dir``; calling again
-    after more files arrive resumes where the last run stopped.
+    after more files arrive resumes where the last run stopped. Batches must
+    follow one another in arrival order: where one write gave several files,
+    ``files_per_batch`` has to be at least their number, and each write needs
+    its own run, or readings in its later files count as late.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(source_dir))
