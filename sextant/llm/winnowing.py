@@ -1,10 +1,10 @@
 """Document fingerprints by winnowing.
 
-A text is a sequence of pieces: words, and every 32 characters of longer runs.
-Each ``k`` neighbouring pieces have a hash; of every ``window`` neighbouring
-hashes the smallest is selected, the rightmost one where several are equal. Any
-passage of ``window + k - 1`` pieces that two texts share thus gives both the
-same selected hash. Selected hashes keep their position.
+A text is the sequence of its characters without white space, whatever its
+script. Each ``k`` neighbouring characters have a hash; of every ``window``
+neighbouring hashes the smallest is selected, the rightmost one where several are
+equal. Any passage of ``window + k - 1`` characters that two texts share, at any
+place, thus gives both the same selected hash. Selected hashes keep their position.
 """
 
 from __future__ import annotations
@@ -14,34 +14,38 @@ from pyspark.sql import functions as F
 
 from sextant.llm.corpus import partitions, read_documents, text_of
 
-PIECE = r"[^\x20\x09-\x0D]{1,32}"
+WHITE = r"[\x20\x09-\x0D]+"
 PLACE_BITS = 26
 LAST_PLACE = (1 << PLACE_BITS) - 1
 
 
-def with_fingerprint(df: DataFrame, text_col: str, name: str, k: int = 3, window: int = 8) -> DataFrame:
+def with_fingerprint(df: DataFrame, text_col: str, name: str, k: int = 6, window: int = 8) -> DataFrame:
     """``df`` with the selected hashes of a text column as an array of numbers in ``name``.
 
     A number has 37 bits of hash above 26 bits of position, counted down, so that
     the smallest number of a window is its smallest hash, the rightmost first. A
-    text of fewer than ``k`` pieces has one hash of all it has; null is empty.
+    text of fewer than ``k`` characters has one hash of all it has; null is empty.
     """
-    def neighbours(array: str, place: Column, n: int) -> list[Column]:
-        return [F.get(F.col(array), place + i) for i in range(n)]
-
-    def places(array: str, n: int) -> Column:
-        return F.sequence(F.lit(0), F.greatest(F.size(array) - n, F.lit(0)))
-
-    pieces, grams = f"{name}_pieces", f"{name}_grams"
     mask = F.lit((1 << 37) - 1)
-    return (df.withColumn(pieces, F.transform(F.regexp_extract_all(text_of(text_col), F.lit(PIECE), F.lit(0)),
-                                               lambda piece: F.xxhash64(piece)))
-            .withColumn(grams, F.transform(places(pieces, k), lambda place: F.shiftleft(
-                F.xxhash64(*neighbours(pieces, place, k)).bitwiseAND(mask), PLACE_BITS)
-                + (LAST_PLACE - place % (LAST_PLACE + 1))))
-            .withColumn(name, F.array_distinct(F.transform(
-                places(grams, window), lambda place: F.least(*neighbours(grams, place, window)))))
-            .drop(pieces, grams))
+
+    def grams(text: Column) -> Column:
+        # Four bytes for each character.
+        places = F.sequence(F.lit(0), F.greatest((F.octet_length(text) / 4).cast("int") - k, F.lit(0)))
+        return F.transform(places, lambda place: F.shiftleft(
+            F.xxhash64(F.substring(text, 4 * place + 1, F.lit(4 * k))).bitwiseAND(mask), PLACE_BITS)
+            + (LAST_PLACE - place % (LAST_PLACE + 1)))
+
+    characters = F.encode(F.regexp_replace(text_of(text_col), WHITE, ""), "UTF-32")
+    # As an array's only element the text is encoded once, not once for every place.
+    df = df.withColumn(name, F.get(F.transform(F.array(characters), grams), F.lit(0)))
+    n_windows, span = f"{name}_windows", 1
+    df = df.withColumn(n_windows, F.greatest(F.size(name) - window + 1, F.lit(1)))
+    while span < window:
+        # Each number becomes the smallest of the ``span`` numbers from it on.
+        step = min(span, window - span)
+        df = df.withColumn(name, F.transform(name, lambda least, place: F.least(least, F.get(F.col(name), place + step))))
+        span += step
+    return df.withColumn(name, F.array_distinct(F.slice(name, F.lit(1), F.col(n_windows)))).drop(n_windows)
 
 
 def likeness(one: str, other: str) -> Column:

@@ -193,11 +193,32 @@ def test_fingerprints(docs, texts):
         text, third = texts[doc_id], len(texts[doc_id]) // 3
         assert got[doc_id].edited == text[:len(text) - third] + texts[after][:third]
     assert got[5].selected == got[65].selected
-    # A shared passage of window + k - 1 words gives a shared hash.
+    # A shared passage of window + k - 1 characters gives a shared hash.
     hashes = {i: {x >> winnowing.PLACE_BITS for x in got[i].selected} for i in (40, 59)}
     assert hashes[40] & hashes[59] and got[59].near_next > 0.5
 
 
+def test_fingerprints_of_short_texts_and_of_texts_without_spaces(spark):
+    # Made-up texts: a short sentence, and a passage behind 5 and behind 18 other characters.
+    rnd = random.Random(3)
+    def signs(n): return "".join(chr(rnd.randint(0x4E00, 0x9FA5)) for _ in range(n))
+    passage = signs(60)
+    rows = [(3, "Over the hills and far away."), (2, signs(5) + passage + signs(9)), (1, signs(18) + passage)]
+    got = by_id(winnowing.fingerprints_with_edits(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[3].near_edited > 0 and len(got[3].selected) > 2
+    assert got[2].near_next > 0.3
+
+
+def test_selected_hashes_are_the_smallest_of_each_window(spark):
+    text = " ".join(words(5, 40))
+    df = spark.createDataFrame([(text,), ("abc",), (None,)], "text string")
+    for k, window in ((6, 8), (4, 5), (3, 1)):
+        every, some = ([row.found for row in winnowing.with_fingerprint(df, "text", "found", k, w).collect()] for w in (1, window))
+        assert len(every[0]) == len(text.replace(" ", "")) - k + 1
+        for grams, selected in zip(every, some):
+            assert selected == list(dict.fromkeys(min(grams[i:i + window]) for i in range(max(1, len(grams) - window + 1))))
+
+
 def test_language_on_held_out_documents(spark, sf_dir):
     stored = {row.doc_id: row.lang for row in spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang").collect()}
     held = [row for row in language.identify_job(spark, sf_dir).collect() if row.held_out]
