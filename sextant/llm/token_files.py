@@ -93,13 +93,14 @@ def part_writer(folder: str, encoder: Encoder, dictionary: bytes, index_schema:
 
 def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 0, folder: str | None = None,
                       id_col: str = "doc_id", text_col: str = "text", dictionary_bytes: int = 64 << 10,
-                      dictionary_docs: int = 1000) -> str:
+                      dictionary_docs: int = 1000, dictionary_chars: int = 20_000) -> str:
     """Write the ids of every row of ``docs`` to a new folder, which is returned.
 
     Rows are in ascending order of identifier (null first, repeated ones by
     text); null texts count as empty and hold the end id alone. The dictionary
-    is trained on ``dictionary_docs`` documents chosen by hash, and changes only
-    the size of the files. The manifest has a row per partition.
+    is trained on the first ``dictionary_chars`` characters of ``dictionary_docs``
+    documents chosen by hash; both change only the size of the files, which hold
+    all ids of every text. The manifest has a row per partition.
     """
     spark = docs.sparkSession
     ship_code(spark)
@@ -109,7 +110,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 0, folder:
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     encoder = Encoder(vocabulary, end_id)
     ids_of = encoder.start()
-    chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(dictionary_docs).select(F.left("text", F.lit(20_000)))
+    chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(dictionary_docs).select(F.left("text", F.lit(dictionary_chars)))
     dictionary = train_dictionary([ids_of(row[0]).tobytes() for row in chosen.toLocalIterator()], dictionary_bytes)
 
     kind = texts.schema["doc_id"].dataType.simpleString()

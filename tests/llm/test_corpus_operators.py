@@ -186,6 +186,12 @@ def test_token_files_round_trip(spark, docs, texts):
         start += len(ids)
 
 
+def test_dictionary_sample_leaves_token_ids_as_they_are(spark, docs):
+    few, many = (by_id(token_files.read_token_files(spark, token_files.write_token_files(
+        docs, tokenizer_file("byte_bpe_50k.json"), dictionary_chars=n))) for n in (5, 20_000))
+    assert few == many
+
+
 def test_fingerprints(docs, texts):
     got = by_id(winnowing.fingerprints_with_edits(docs))
     down = sorted(texts, reverse=True)
