@@ -23,13 +23,11 @@ from sextant.session import run_folder, shared_dir
 from sextant.sources.tables import load_table
 from sextant.sources.versions import refresh_table
 
-DEFAULT_TICKER = "PETR4"
 DEFAULT_CURRENCY = "CZ$"
-LOOKUP_TICKER = "ACE 2"
-LOOKUP_DATE = 19860102
 NO_DUE_DATE = 99991231
 
 _DISTINCT = "WITH d AS (SELECT DISTINCT * FROM quotes)"
+_MOST_QUOTED = f"{_DISTINCT}, top AS (SELECT negotiation_code AS code FROM d GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
 _DATE = "TRY_CAST(try_strptime(CAST(trading_date AS VARCHAR), '%Y%m%d') AS DATE)"
 _YEAR = "CAST(trading_date // 10000 AS INTEGER)"
 
@@ -105,41 +103,54 @@ FROM d WHERE {_DATE} IS NOT NULL AND NOT coalesce(max_price < min_price, FALSE)
 
 # ---------------------------------------------------------------- one ticker
 
-def ticker_trading_days(raw: DataFrame, ticker: str = DEFAULT_TICKER) -> DataFrame:
+def ticker_rows(raw: DataFrame, ticker: str | None = None) -> DataFrame:
+    """The distinct rows of one ticker, by default the one with the most of them (the smaller code on ties)."""
+    if ticker is None:
+        return keep_top_keys(distinct_rows(raw), "negotiation_code", 1)
+    return distinct_rows(raw.filter(_ticker() == ticker))
+
+
+def ticker_trading_days(raw: DataFrame, ticker: str | None = None) -> DataFrame:
     """Distinct quote rows and distinct trading days of one ticker (0 and 0 when absent)."""
-    kept = distinct_rows(raw.filter(_ticker() == ticker))
-    return kept.agg(F.count(F.lit(1)).alias("quote_rows"), F.count_distinct(_date()).alias("trading_days")) \
-        .select(F.lit(ticker).alias("ticker"), "quote_rows", "trading_days")
+    found = ticker_rows(raw, ticker).agg(F.max(_ticker()).alias("ticker"), F.count(F.lit(1)).alias("quote_rows"),
+                                         F.count_distinct(_date()).alias("trading_days"))
+    return found if ticker is None else found.withColumn("ticker", F.lit(ticker))
 
 
 def ticker_trading_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_trading_days(quotes(spark, data_dir))
 
 
-TICKER_TRADING_DAYS_SQL = f"""{_DISTINCT}
-SELECT 'PETR4' AS ticker, count(*) AS quote_rows, count(DISTINCT {_DATE}) AS trading_days
-FROM d WHERE negotiation_code = 'PETR4'
+TICKER_TRADING_DAYS_SQL = f"""{_MOST_QUOTED}
+SELECT max(negotiation_code) AS ticker, count(*) AS quote_rows, count(DISTINCT {_DATE}) AS trading_days
+FROM d WHERE negotiation_code = (SELECT code FROM top)
 """
 
 
-def ticker_all_time_high(raw: DataFrame, ticker: str = DEFAULT_TICKER) -> DataFrame:
+def ticker_all_time_high(raw: DataFrame, ticker: str | None = None) -> DataFrame:
     """Highest max_price of one ticker (NULL when it has none)."""
-    return raw.filter(_ticker() == ticker).agg(F.max("max_price").alias("max_high")) \
-        .select(F.lit(ticker).alias("ticker"), "max_high")
+    found = ticker_rows(raw, ticker).agg(F.max(_ticker()).alias("ticker"), F.max("max_price").alias("max_high"))
+    return found if ticker is None else found.withColumn("ticker", F.lit(ticker))
 
 
 def ticker_all_time_high_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_all_time_high(quotes(spark, data_dir))
 
 
-TICKER_ALL_TIME_HIGH_SQL = """
-SELECT 'PETR4' AS ticker, max(max_price) AS max_high FROM quotes WHERE negotiation_code = 'PETR4'
+TICKER_ALL_TIME_HIGH_SQL = f"""{_MOST_QUOTED}
+SELECT max(negotiation_code) AS ticker, max(max_price) AS max_high
+FROM d WHERE negotiation_code = (SELECT code FROM top)
 """
 
 
-def quote_lookup(raw: DataFrame, ticker: str = LOOKUP_TICKER, date: int = LOOKUP_DATE) -> DataFrame:
-    """The distinct quote rows of one ticker on one yyyyMMdd day."""
-    kept = distinct_rows(raw.filter((_ticker() == ticker) & (F.col("trading_date") == date)))
+def quote_lookup(raw: DataFrame, ticker: str | None = None, date: int | None = None) -> DataFrame:
+    """The distinct quote rows of one ticker on one yyyyMMdd day, by default its first."""
+    kept = ticker_rows(raw, ticker)
+    if date is None:  # one row, so it is small
+        first = kept.agg(F.min("trading_date").alias("trading_date"))
+        kept = kept.join(F.broadcast(first), on="trading_date", how="left_semi")
+    else:
+        kept = kept.filter(F.col("trading_date") == date)
     return kept.select(
         _ticker().alias("ticker"), _date().alias("trade_date"), "market_type", "bdi_code", "currency",
         F.col("open_price").alias("open"), F.col("max_price").alias("high"), F.col("min_price").alias("low"),
@@ -150,34 +161,31 @@ def quote_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_lookup(quotes(spark, data_dir))
 
 
-QUOTE_LOOKUP_SQL = f"""{_DISTINCT}
+QUOTE_LOOKUP_SQL = f"""{_MOST_QUOTED}
 SELECT negotiation_code AS ticker, {_DATE} AS trade_date, market_type, bdi_code, currency, open_price AS open,
        max_price AS high, min_price AS low, mean_price, last_price AS close
-FROM d WHERE negotiation_code = 'ACE 2' AND trading_date = 19860102
+FROM d WHERE negotiation_code = (SELECT code FROM top)
+  AND trading_date = (SELECT min(trading_date) FROM d WHERE negotiation_code = (SELECT code FROM top))
 """
 
 
-def _one_ticker(raw: DataFrame, ticker: str) -> DataFrame:
-    return distinct_rows(raw.filter(_ticker() == ticker))
-
-
-def yearly_price_profile(raw: DataFrame, ticker: str = DEFAULT_TICKER) -> DataFrame:
+def yearly_price_profile(raw: DataFrame, ticker: str | None = None) -> DataFrame:
     """Yearly unweighted averages of one ticker's mean, minimum and maximum prices."""
-    return (_one_ticker(raw, ticker).groupBy(_year().alias("year"))
+    return (ticker_rows(raw, ticker).groupBy(_year().alias("year"))
             .agg(F.avg("mean_price").alias("avg_mean_price"), F.avg("min_price").alias("avg_min_price"),
                  F.avg("max_price").alias("avg_max_price"))
             .orderBy("year"))
 
 
-def yearly_mean_price(raw: DataFrame, ticker: str = DEFAULT_TICKER) -> DataFrame:
+def yearly_mean_price(raw: DataFrame, ticker: str | None = None) -> DataFrame:
     """Yearly unweighted average of one ticker's mean price."""
-    return (_one_ticker(raw, ticker).groupBy(_year().alias("year"))
+    return (ticker_rows(raw, ticker).groupBy(_year().alias("year"))
             .agg(F.avg("mean_price").alias("avg_mean_price")).orderBy("year"))
 
 
-def yearly_price_stddev(raw: DataFrame, ticker: str = DEFAULT_TICKER) -> DataFrame:
+def yearly_price_stddev(raw: DataFrame, ticker: str | None = None) -> DataFrame:
     """Yearly sample standard deviation of one ticker's mean price."""
-    return (_one_ticker(raw, ticker).groupBy(_year().alias("year"))
+    return (ticker_rows(raw, ticker).groupBy(_year().alias("year"))
             .agg(F.stddev_samp("mean_price").alias("stddev_mean_price")).orderBy("year"))
 
 
@@ -193,7 +201,7 @@ def yearly_price_stddev_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_price_stddev(quotes(spark, data_dir))
 
 
-_ONE = f"{_DISTINCT} SELECT {_YEAR} AS year, {{aggs}} FROM d WHERE negotiation_code = 'PETR4' GROUP BY 1"
+_ONE = f"{_MOST_QUOTED} SELECT {_YEAR} AS year, {{aggs}} FROM d WHERE negotiation_code = (SELECT code FROM top) GROUP BY 1"
 YEARLY_PRICE_PROFILE_SQL = _ONE.format(
     aggs="avg(mean_price) AS avg_mean_price, avg(min_price) AS avg_min_price, avg(max_price) AS avg_max_price")
 YEARLY_MEAN_PRICE_SQL = _ONE.format(aggs="avg(mean_price) AS avg_mean_price")
