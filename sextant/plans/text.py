@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.functions.text import char_bigrams
-from sextant.operators.relational import top_k_per_group
-from sextant.session import run_folder
+from sextant.operators.relational import top_k_per_group, with_row_id
+from sextant.operators.substrings import contained_strings
+from sextant.session import run_folder, written
 from sextant.sources.tables import load_table
 
 # Terms the worked example scores, in the order it prints them.
@@ -66,8 +67,33 @@ def tf_idf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             .select("doc_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
 
-def substring_document_frequency(docs: DataFrame, terms: list[str], id_col: str = "doc_id",
+def substring_document_frequency(docs: DataFrame, terms: list[str] | None = None,
                                  text_col: str = "text") -> DataFrame:
+    """Per term: documents having a token that contains it, and idf = log10(N / df).
+
+    By default all distinct tokens of the corpus are the terms. Which of them hold which others is worked
+    out once for the vocabulary; documents then join on their tokens.
+    """
+    if terms is not None:
+        return _listed_substring_frequency(docs, terms, text_col)
+    texts = docs.filter(F.col(text_col).isNotNull()).select(F.split(F.col(text_col), " ", -1).alias("_toks"))
+    # Rows are documents, whatever their identifiers; the numbers hold for the written table.
+    tokens = written(with_row_id(texts, "doc").select("doc", F.explode(F.array_distinct("_toks")).alias("string")),
+                     "document_tokens")
+    strings = written(with_row_id(tokens.select("string").distinct(), "number"), "tokens")
+    held = (contained_strings(strings.filter("string <> ''")).groupBy("holder")
+            .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
+    holders = strings.join(held, F.col("number") == F.col("holder")).select("string", "terms")
+    df = (tokens.join(holders, on="string").select("doc", F.explode("terms").alias("number")).distinct()
+          .groupBy("number").agg(F.count(F.lit(1)).alias("df")))
+    n_docs = tokens.select("doc").distinct().agg(F.count(F.lit(1))).scalar()
+    # Every token holds the empty one.
+    return (strings.join(df, on="number", how="left")
+            .select(F.col("string").alias("term"), F.coalesce("df", n_docs).alias("df"))
+            .select("term", "df", F.log10(n_docs / F.col("df")).alias("idf")))
+
+
+def _listed_substring_frequency(docs: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:
     """Per listed term: documents having a token that contains it, and idf = log10(N / df).
 
     The term list is exploded per document (no join); a term found nowhere has
@@ -97,7 +123,7 @@ def term_scores(docs: DataFrame, terms: list[str] = EXAMPLE_TERMS, match: str =
     if match == "token":
         weights = tf_idf(docs, id_col, text_col).filter(F.col("term").isin(*chosen)).select("doc_id", "term", "tfidf")
     elif match == "substring":
-        idf = substring_document_frequency(docs, chosen, id_col, text_col).select("term", "idf")
+        idf = substring_document_frequency(docs, chosen, text_col).select("term", "idf")
         weights = (term_frequency(docs, id_col, text_col).filter(F.col("term").isin(*chosen))
                    .join(idf, on="term").select("doc_id", "term", (F.col("tf") * F.col("idf")).alias("tfidf")))
     else:
@@ -131,6 +157,10 @@ def inverse_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFr
     return inverse_document_frequency(documents(spark, data_dir))
 
 
+def substring_document_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return substring_document_frequency(documents(spark, data_dir))
+
+
 def term_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_scores(documents(spark, data_dir))
 
@@ -146,6 +176,17 @@ idf AS (SELECT term, count(*) AS df,
                log10((SELECT count(*) FROM documents WHERE text IS NOT NULL) / count(*)) AS idf
         FROM tf GROUP BY term)"""
 
+SUBSTRING_DOCUMENT_FREQUENCY_SQL = """
+WITH toks AS (SELECT doc_id, list_distinct(string_split(text, ' ')) AS own FROM documents WHERE text IS NOT NULL),
+terms AS (SELECT DISTINCT unnest(own) AS term FROM toks),
+places AS (SELECT token, unnest(range(1, length(token) + 1)) AS i FROM (SELECT DISTINCT unnest(own) AS token FROM toks)),
+parts AS (SELECT token, i, unnest(range(1, length(token) - i + 2)) AS n FROM places),
+held AS (SELECT DISTINCT token, substr(token, i, n) AS term FROM parts WHERE substr(token, i, n) IN (FROM terms)),
+df AS (SELECT term, count(DISTINCT doc_id) AS df FROM (SELECT doc_id, unnest(own) AS token FROM toks) JOIN held USING (token)
+       GROUP BY term
+       UNION ALL SELECT '', count(*) FROM toks HAVING '' IN (FROM terms))
+SELECT term, df, log10((SELECT count(*) FROM toks) / df) AS idf FROM df
+"""
 TERM_FREQUENCY_SQL = f"{_TOKENS} SELECT doc_id, term, n, tf FROM tf"
 INVERSE_DOCUMENT_FREQUENCY_SQL = f"{_TOKENS} SELECT term, df, idf FROM idf"
 CORPUS_TFIDF_SQL = f"{_TOKENS} SELECT doc_id, term, tf, idf, tf * idf AS tfidf FROM tf JOIN idf USING (term)"

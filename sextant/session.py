@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (runtime re-planning, skew
 # splitting, partition coalescing and size-checked broadcast conversion), UTC
@@ -68,6 +68,13 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared storage and read back, for tables with several readers."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _shipped: set[str] = set()
 
 
