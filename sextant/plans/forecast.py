@@ -7,17 +7,17 @@ Spark plans: positions are numbered per series in coarse date buckets and
 windows are computed in bounded position chunks (``operators.sequence``), so a
 very long series is not one task.
 
-The recurrent forecaster is trained per series with NumPy inside
-``applyInPandas`` (backpropagation through time and Adam), seeded per series.
-Each series' points travel to its task once; windows are cut there. Fitted
-weights form a table, and validation windows are scored back on the JVM with
-a higher-order ``aggregate`` over the history, so scoring needs no Python.
+The recurrent forecaster is trained with NumPy inside ``applyInPandas``, many
+series at once (``functions.recurrent``), seeded per series. Each series' points
+travel to its task once; windows are cut there. Fitted weights form a table that
+is kept in the shared folder, and windows are scored on the JVM with a
+higher-order ``aggregate`` over the history, so scoring needs no Python.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sextant.functions.dates import date_from_ddmmyyyy
+from sextant.functions.recurrent import Lesson, RnnSpec, fit_many
 from sextant.functions.text import decimal_comma
-from sextant.operators.relational import by_key_for_heavy_groups
 from sextant.operators.sequence import DEFAULT_CHUNK, chunked, with_positions
-from sextant.session import run_folder, ship_code
+from sextant.session import run_folder, shared_dir, ship_code
 from sextant.sources.tables import load_table
+from sextant.sources.versions import read_latest, write_version
 
 N_TRAIN = 500
 HISTORY = 100
@@ -84,7 +85,9 @@ def standardize(split: DataFrame) -> DataFrame:
         F.avg(F.when(train, F.col("value"))).alias("_mean"),
         F.stddev_pop(F.when(train, F.col("value"))).alias("_std"))
     z = F.when(F.col("_std") != 0, (F.col("value") - F.col("_mean")) / F.col("_std"))
-    return split.join(stats, on="series_name").select("series_name", "ts", "position", "split", "value", z.alias("z"))
+    return split.join(stats, on="series_name").select(
+        "series_name", "ts", "position", "split", "value", z.alias("z"),
+        F.col("_mean").alias("mean_train"), F.col("_std").alias("std_train"))
 
 
 def _window_frame(points: DataFrame, value: str, history: int, offset: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -145,72 +148,7 @@ def standardized_points(sheet: DataFrame, n_train: int = N_TRAIN) -> DataFrame:
     return standardize(chronological_split(load_series(sheet), n_train))
 
 
-# ---------------------------------------------------------------- recurrent model (NumPy)
-
-@dataclass
-class RnnSpec:
-    units: int = 4
-    activation: str = "tanh"
-    epochs: int = 10
-    batch: int = 64
-    learning_rate: float = 0.001
-    seed: int = SEED
-    # Batches per epoch: None is one batch per point of the series (an epoch
-    # spans the series once per point, as the original training did); "pass"
-    # is one pass over the training windows; an int fixes the count. Batches
-    # are drawn from a reshuffled, repeating stream of training windows.
-    steps_per_epoch: int | str | None = None
-
-
-def _act(a: np.ndarray, kind: str) -> np.ndarray:
-    return np.tanh(a) if kind == "tanh" else np.maximum(a, 0.0)
-
-
-def _act_grad(a: np.ndarray, h: np.ndarray, kind: str) -> np.ndarray:
-    return 1.0 - h * h if kind == "tanh" else (a > 0).astype(float)
-
-
-def init_weights(units: int, rng: np.random.RandomState) -> dict[str, np.ndarray]:
-    """Glorot-uniform input and output weights, orthogonal recurrent weights, zero biases."""
-    lim_in = np.sqrt(6.0 / (1 + units))
-    q, r = np.linalg.qr(rng.normal(size=(units, units)))
-    q = q * np.sign(np.diag(r))
-    return {"wx": rng.uniform(-lim_in, lim_in, size=units), "wh": q, "b": np.zeros(units),
-            "wy": rng.uniform(-lim_in, lim_in, size=units), "by": np.zeros(1)}
-
-
-def rnn_forward(w: dict[str, np.ndarray], x: np.ndarray, kind: str):
-    """Predictions for histories ``x`` (batch, steps), with the states needed for gradients."""
-    b, steps = x.shape
-    inputs = x[:, :, None] * w["wx"] + w["b"]
-    h = np.zeros((b, len(w["b"])))
-    hs, pre = [h], []
-    for t in range(steps):
-        a = inputs[:, t] + h @ w["wh"]
-        h = _act(a, kind)
-        pre.append(a)
-        hs.append(h)
-    return h @ w["wy"] + w["by"][0], hs, pre
-
-
-def rnn_mae_grads(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, kind: str):
-    """Mean absolute error of a batch and its gradients (backpropagation through time)."""
-    pred, hs, pre = rnn_forward(w, x, kind)
-    err = pred - y
-    dy = np.sign(err) / len(y)
-    das = np.empty((x.shape[1],) + hs[0].shape)
-    wh_t = w["wh"].T
-    g_wh = np.zeros_like(w["wh"])
-    dh = dy[:, None] * w["wy"]
-    for t in range(x.shape[1] - 1, -1, -1):
-        da = dh * _act_grad(pre[t], hs[t + 1], kind)
-        das[t] = da
-        g_wh += hs[t].T @ da
-        dh = da @ wh_t
-    g = {"wy": hs[-1].T @ dy, "by": np.array([dy.sum()]), "wh": g_wh,
-         "wx": np.einsum("tbu,bt->u", das, x), "b": das.sum(axis=(0, 1))}
-    return float(np.abs(err).mean()), g
-
+# ---------------------------------------------------------------- recurrent forecaster
 
 def _windows(z: np.ndarray, split: np.ndarray, history: int, offset: int, which: str):
     """Windows of one series in NumPy, by the same rule as ``supervised_windows``."""
@@ -227,45 +165,6 @@ def _windows(z: np.ndarray, split: np.ndarray, history: int, offset: int, which:
     return np.asarray(xs), np.asarray(ys)
 
 
-def fit_rnn(x_train, y_train, x_val, y_val, spec: RnnSpec, seed: int, n_points: int | None = None):
-    """Adam on MAE in shuffled batches; stop at the first epoch whose validation loss does not fall."""
-    rng = np.random.RandomState(seed)
-    w = init_weights(spec.units, rng)
-    m = {k: np.zeros_like(v) for k, v in w.items()}
-    v2 = {k: np.zeros_like(v) for k, v in w.items()}
-    b1, b2, eps, step = 0.9, 0.999, 1e-7, 0
-    train_hist, val_hist = [], []
-    if spec.steps_per_epoch is None:
-        steps = n_points or len(y_train)
-    elif spec.steps_per_epoch == "pass":
-        steps = -(-len(y_train) // spec.batch)
-    else:
-        steps = int(spec.steps_per_epoch)
-    stream = np.empty(0, dtype=int)
-    for _ in range(spec.epochs):
-        losses = []
-        for _ in range(steps):
-            while len(stream) < min(spec.batch, len(y_train)):
-                stream = np.concatenate([stream, rng.permutation(len(y_train))])
-            take = min(spec.batch, len(stream))
-            idx, stream = stream[:take], stream[take:]
-            loss, g = rnn_mae_grads(w, x_train[idx], y_train[idx], spec.activation)
-            losses.append(loss)
-            step += 1
-            for k in w:
-                m[k] = b1 * m[k] + (1 - b1) * g[k]
-                v2[k] = b2 * v2[k] + (1 - b2) * g[k] * g[k]
-                mh = m[k] / (1 - b1 ** step)
-                vh = v2[k] / (1 - b2 ** step)
-                w[k] = w[k] - spec.learning_rate * mh / (np.sqrt(vh) + eps)
-        train_hist.append(float(np.mean(losses)))
-        val_pred, _, _ = rnn_forward(w, x_val, spec.activation)
-        val_hist.append(float(np.abs(val_pred - y_val).mean()))
-        if len(val_hist) > 1 and val_hist[-1] >= val_hist[-2]:
-            break
-    return w, train_hist, val_hist
-
-
 FIT_SCHEMA = T.StructType([
     T.StructField("series_name", T.StringType()),
     T.StructField("n_train_windows", T.LongType()),
@@ -285,29 +184,52 @@ def series_seed(name: str, seed: int = SEED) -> int:
 
 
 def fit_series(points: DataFrame, value: str = "z", history: int = HISTORY, offset: int = OFFSET,
-               spec: RnnSpec = RnnSpec()) -> DataFrame:
+               spec: RnnSpec = RnnSpec(), together: int = 32) -> DataFrame:
     """Train one recurrent model per series with both training and validation windows.
 
-    Returns the weights table (flattened, row-major ``wh``) with the loss history.
+    Up to about ``together`` series are trained in one stack of arrays; with few
+    series every core gets its own stack. Returns the weights table (flattened,
+    row-major ``wh``) with the loss history.
     """
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        z = pdf[value].to_numpy(dtype=float)
-        split = pdf["split"].to_numpy()
-        xt, yt = _windows(z, split, history, offset, "train")
-        xv, yv = _windows(z, split, history, offset, "validation")
-        if len(yt) == 0 or len(yv) == 0:
-            return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
-        name = str(pdf["series_name"].iloc[0])
-        w, tl, vl = fit_rnn(xt, yt, xv, yv, spec, series_seed(name, spec.seed), n_points=len(z))
-        return pd.DataFrame([{
-            "series_name": name, "n_train_windows": len(yt), "n_val_windows": len(yv),
-            "wx": w["wx"].tolist(), "wh": w["wh"].ravel().tolist(), "b": w["b"].tolist(),
-            "wy": w["wy"].tolist(), "by": float(w["by"][0]), "train_loss": tl, "val_loss": vl}])
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        names, lessons = [], []
+        for name, own in pdf.sort_values("position").groupby("series_name"):
+            z, split = own[value].to_numpy(dtype=float), own["split"].to_numpy()
+            parts = [*_windows(z, split, history, offset, "train"), *_windows(z, split, history, offset, "validation")]
+            if len(parts[1]) and len(parts[3]):
+                names.append(str(name))
+                lessons.append(Lesson(*parts, series_seed(str(name), spec.seed), len(z)))
+        rows = [{"series_name": name, "n_train_windows": len(lesson.y_train), "n_val_windows": len(lesson.y_val),
+                 **{key: own.weights[key].ravel().astype(float).tolist() for key in ("wx", "wh", "b", "wy")},
+                 "by": float(own.weights["by"][0]), "train_loss": own.train_loss, "val_loss": own.val_loss}
+                for name, lesson, own in zip(names, lessons, fit_many(lessons, spec))]
+        return pd.DataFrame(rows, columns=FIT_SCHEMA.fieldNames())
 
     ship_code(points.sparkSession)
     cols = points.select("series_name", "position", "split", F.col(value).cast("double").alias(value))
-    return by_key_for_heavy_groups(cols, "series_name").groupBy("series_name").applyInPandas(per_series, FIT_SCHEMA)
+    n_series = points.select("series_name").distinct().count()
+    stacks = max(n_series // together, min(n_series, 2 * points.sparkSession.sparkContext.defaultParallelism), 1)
+    stack = F.pmod(F.xxhash64("series_name"), F.lit(stacks)).alias("stack")
+    return cols.select("*", stack).repartitionById(stacks, F.col("stack").cast("int")).groupBy("stack") \
+        .applyInPandas(per_group, FIT_SCHEMA)
+
+
+def kept_weights(points: DataFrame, raw_scale: bool = False, models_dir: str | None = None) -> DataFrame:
+    """The weights table of the standard or raw-scale forecaster, trained on the first call for the same points.
+
+    It is known by the model's settings and an order-free hash of the points.
+    """
+    spark = points.sparkSession
+    spec, history, value = _variant(raw_scale)
+    point = F.xxhash64("series_name", "position", "value").cast("decimal(38,0)")
+    seen = tuple(points.agg(F.count("*"), F.sum(point)).first())
+    known = hashlib.sha256(repr((spec, history, value, seen)).encode()).hexdigest()
+    folder = f"{models_dir or f'{shared_dir(spark)}/sextant/forecasters'}/{known}"
+    kept = read_latest(spark, folder)
+    if kept is None:
+        write_version(fit_series(points, value, history, OFFSET, spec), folder, 0)
+        kept = read_latest(spark, folder)
+    return kept
 
 
 def rnn_predict(history: Column, wx: Column, wh: Column, b: Column, wy: Column, by: Column,
@@ -377,6 +299,22 @@ def training_history(weights: DataFrame) -> DataFrame:
                 F.col("l.train_loss").alias("train_loss"), F.col("l.val_loss").alias("val_loss"))
 
 
+def price_outlook(points: DataFrame, weights: DataFrame, history: int = HISTORY, offset: int = OFFSET) -> DataFrame:
+    """Per series with a model: its latest point and the price ``offset + 1`` points after it.
+
+    ``points`` are standardised; the model reads the z-scores of the last ``history`` points.
+    """
+    last = points.groupBy("series_name").agg(F.max("position").alias("_last"))
+    ends = (points.join(last, on="series_name").filter(F.col("position") > F.col("_last") - history)
+            .groupBy("series_name").agg(
+                F.sort_array(F.collect_list(F.struct("position", "z"))).alias("_ends"),
+                F.max_by("ts", "position").alias("last_date"), F.max_by("value", "position").alias("last_price"),
+                F.first("mean_train").alias("_mean"), F.first("std_train").alias("_std")))
+    ahead = rnn_predict(F.col("_ends.z"), *[F.col(name) for name in ("wx", "wh", "b", "wy", "by")], RnnSpec().units)
+    return ends.join(weights, on="series_name").select(
+        "series_name", "last_date", "last_price", (ahead * F.col("_std") + F.col("_mean")).alias("predicted_price"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def price_series_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,12 +349,11 @@ def baseline_forecast_error_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _forecast_job(spark: SparkSession, data_dir: str, raw_scale: bool, out_dir: str | None,
                   name: str) -> DataFrame:
-    """Fit, write the weights table and a prediction per validation window; summarise what was written."""
+    """Load or fit the weights, write a prediction per validation window and summarise what was written."""
     spec, history, value = _variant(raw_scale)
     points = standardized_points(price_sheet(spark, data_dir))
+    weights = kept_weights(points, raw_scale)
     folder = run_folder(spark, name, out_dir)
-    fit_series(points, value, history, OFFSET, spec).write.mode("errorifexists").parquet(f"{folder}/weights")
-    weights = spark.read.parquet(f"{folder}/weights")
     val = supervised_windows(points, value, history, OFFSET, with_mean=True).filter(F.col("split") == "validation")
     score_windows(val, weights, spec).write.mode("errorifexists").parquet(f"{folder}/predictions")
     return summarize(spark.read.parquet(f"{folder}/predictions"), weights)
@@ -434,8 +371,13 @@ def raw_scale_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def forecast_training_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation loss per epoch of each series' recurrent forecaster."""
+    return training_history(kept_weights(standardized_points(price_sheet(spark, data_dir))))
+
+
+def price_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' price two points after its last known day, by its kept forecaster."""
     points = standardized_points(price_sheet(spark, data_dir))
-    return training_history(fit_series(points))
+    return price_outlook(points, kept_weights(points))
 
 
 _SERIES = """WITH s0 AS (
