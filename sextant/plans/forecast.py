@@ -58,6 +58,13 @@ def load_series(sheet: DataFrame) -> DataFrame:
             .agg(F.max_by("value", "row_no").alias("value")))
 
 
+def write_series(sheet: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the clean series of a price sheet and return the written table."""
+    folder = run_folder(sheet.sparkSession, "price_series", out_dir)
+    load_series(sheet).write.mode("errorifexists").parquet(folder)
+    return sheet.sparkSession.read.parquet(folder)
+
+
 def series_summary(series: DataFrame) -> DataFrame:
     """Point count, mean, sample deviation, minimum and maximum of every series."""
     return series.groupBy("series_name").agg(

@@ -8,10 +8,12 @@ changing types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sextant.session import written
+
 # The 33 text fields of a case notification, in the file's field order.
 NOTIFICATION_FIELDS = [
     "id", "data_notificacao", "data_inicio_sintomas", "data_nascimento", "sintomas",
@@ -136,15 +138,16 @@ def read_positional(spark: SparkSession, path: str, schema: T.StructType = NOTIF
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = False,
-                null: str = "") -> DataFrame:
+                null: str = "", breaks_in_values: bool = True) -> DataFrame:
     """Read delimited text with values taken by position, exactly as written.
 
     A value with a separator, quotation mark (doubled) or line break stands in
-    quotation marks. ``null`` is the field that stands for null. Because records
-    may span lines, a file is read by one task: large exports should have many files.
+    quotation marks. ``null`` is the field that stands for null. As values with line breaks
+    make records span lines, a file is read by one task; where no value has any,
+    ``breaks_in_values=False`` lets large files be split.
     """
     return (spark.read.schema(schema)
-            .options(sep=sep, header=header, nullValue=null, escape='"', multiLine=True, lineSep="\n", enforceSchema=True,
+            .options(sep=sep, header=header, nullValue=null, escape='"', multiLine=breaks_in_values, lineSep="\n", enforceSchema=True,
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
             .csv(path))
 
@@ -156,9 +159,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files that each hold one JSON array of records (one task per file)."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read files that each hold one JSON array of records.
+
+    With a schema a file is read by one task. Without one, each record becomes a
+    variant in the column ``record``, whatever its fields; a line may hold any
+    number of whole records, and large files are split between lines.
+    """
+    if schema is not None:
+        return spark.read.schema(schema).option("multiLine", True).json(path)
+    lines = spark.read.text(path)
+    whole = F.regexp_extract("value", r"(?s)\{.*\}", 0)  # without brackets and commas around the records
+    parsed = lines.withColumn("_records", F.parse_json(F.concat(F.lit("["), whole, F.lit("]"))))
+    return parsed.select(*[name for name in lines.columns if name != "value"],
+                         F.explode(F.variant_get("_records", "$", "array<variant>")).alias("record"))
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -173,19 +187,48 @@ def sql_over_views(spark: SparkSession, sql: str, tables: dict[str, DataFrame])
     return spark.sql(sql)
 
 
+def number_lines(lines: DataFrame, name: str = "line") -> DataFrame:
+    """Number the rows of text files from 1 in the order of file names and lines.
+
+    ``lines`` comes straight from a file reader. Spark may split files, pack them
+    into tasks by size and read them in any order; only rows of one split keep
+    theirs. So each row's place in its split is written with it, and the small
+    table of split sizes gives every split its first number.
+    """
+    placed = written(lines.select("*", F.col("_metadata.file_path").alias("_file"),
+                                  F.col("_metadata.file_block_start").alias("_start"),
+                                  F.monotonically_increasing_id().alias("_id")), "numbered_lines")
+    splits = placed.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (placed.join(offsets, on=["_file", "_start"])
+            .select(*lines.columns, (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias(name)))
+
+
+def read_sheet_lines(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Read a price sheet saved as text: series name, date and price per line, without line numbers.
+
+    Returns the long sheet shape ``(series_name, row_no, date_text, price_text)``
+    that ``plans.forecast.load_series`` takes. ``row_no`` is 1 on a series' first
+    line and grows with the order of the lines, over all files.
+    """
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in ("series_name", "date_text", "price_text")])
+    lines = number_lines(read_export(spark, path, fields, sep=sep))
+    first = lines.groupBy("series_name").agg(F.min("line").alias("_first"))
+    return (lines.join(first, on="series_name")
+            .select("series_name", (F.col("line") - F.col("_first") + 1).alias("row_no"), "date_text", "price_text"))
+
+
 def read_sheet_series(spark: SparkSession, path: str, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     """Read a spreadsheet CSV export holding (date, price) column pairs side by side.
 
     Returns the long sheet shape ``(series_name, row_no, date_text, price_text)``
     that ``plans.forecast.load_series`` takes: one row per series and line, all
-    text as stored. ``row_no`` follows the line order and is 1 on the first data
-    line (the leftover header line of such exports, which ``load_series``
-    drops); later lines have larger numbers, not necessarily consecutive.
+    text as stored. ``row_no`` numbers the data lines from 1, the leftover header
+    line of such exports, which ``load_series`` drops.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    lines = raw.withColumn("_line", F.monotonically_increasing_id())
-    first = lines.agg(F.min("_line")).scalar()
+    lines = number_lines(spark.read.option("header", True).option("inferSchema", False).csv(path), "row_no")
     cells = F.array(*[F.struct(F.lit(name).alias("series_name"), F.col(d).alias("date_text"),
                                F.col(v).alias("price_text")) for name, (d, v) in pairs.items()])
-    return lines.select((F.col("_line") - first + 1).alias("row_no"), F.inline(cells)) \
+    return lines.select("row_no", F.inline(cells)) \
         .select("series_name", "row_no", "date_text", "price_text")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sextant.functions.text import normalize_name
 from sextant.plans import records
+from sextant.sources.tables import read_json_array
 from sextant.sources.versions import latest_version
 
 
@@ -53,6 +54,22 @@ def test_flatten_structs_paths(spark):
     assert flat.first()["b.d"] == [1, 2]
 
 
+def test_records_of_unknown_fields_become_columns(spark, scratch):
+    # Made-up records: a field that one record has, dots and brackets in names and text, nulls, empty values.
+    folder = os.path.join(scratch, "arrays")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as f:
+        f.write('[{"id": 1, "a": {"OBJECT": "x}]", "e": {}, "n": null}, "list": []},\n'
+                '{"id": 2, "a": null, "feed": "own"},{"id": 3, "a": {"OBJECT": "", "deep": {"only": 2.5}}}\n]\n')
+    with open(os.path.join(folder, "b.json"), "w", encoding="utf-8") as f:
+        f.write("[]")
+    flat = records.flatten_records(read_json_array(spark, folder).withColumn("feed", F.lit("full")))
+    assert sorted(flat.columns) == ["_feed", "a.OBJECT", "a.deep.only", "feed", "id", "list"]
+    described = {row.column_name: (row.full_records, row.recent_records) for row in records.describe_feeds(flat).collect()}
+    assert described == {"id": (3, 0), "a.OBJECT": (2, 0), "a.deep.only": (1, 0), "feed": (1, 0), "list": (1, 0)}
+    assert records.flatten_records(spark.sql("SELECT parse_json('{}') AS record").where("false")).columns == []
+
+
 def test_consolidated_ids_unique(spark, odd_dir):
     out = records.consolidate(spark.read.parquet(f"{odd_dir}/engagement_pages.parquet"))
     assert out.count() == out.select("engagement_id").distinct().count()

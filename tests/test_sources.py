@@ -111,3 +111,28 @@ def test_sheet_export_pairs_become_series(spark, scratch):
     got = sorted((r.series_name, str(r.ts), r.value) for r in forecast.load_series(sheet).collect())
     assert got == [("AAA", "2020-01-02", 10.5), ("AAA", "2020-01-03", 11.5),
                    ("BBB", "2020-01-02", 3.25), ("BBB", "2020-01-06", 3.5)]
+
+
+def test_line_numbers_follow_files_and_splits(spark, scratch):
+    # Made-up lines in files of very different sizes, read in splits of a few bytes.
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    sizes = [3, 400, 1, 90]
+    for i, size in enumerate(sizes):
+        with open(os.path.join(folder, f"part-{i}.csv"), "w", encoding="utf-8") as f:
+            f.writelines(f"{'AB'[i // 2]};{i};{j}\n" for j in range(size))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        plain = spark.read.schema("s string, file int, line_in_file int").option("sep", ";").csv(folder)
+        assert plain.rdd.getNumPartitions() > len(sizes)
+        got = [(r.file, r.line_in_file) for r in tables.number_lines(plain).orderBy("line").collect()]
+        numbers = sorted(r.line for r in tables.number_lines(plain).collect())
+        rows = {(r.series_name, int(r.date_text), int(r.price_text)): r.row_no
+                for r in tables.read_sheet_lines(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    order = [(i, j) for i, size in enumerate(sizes) for j in range(size)]
+    assert got == order and numbers == list(range(1, len(order) + 1))
+    assert [rows["A", i, j] for i, j in order if i < 2] == list(range(1, 404))
+    assert [rows["B", i, j] for i, j in order if i >= 2] == list(range(1, 92))
