@@ -64,18 +64,20 @@ def frequency_levels(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
         sets = (own for _, some in shingle_sets(batches, n) for own in some)
-        for group in in_groups(sets, len, 4_000_000):
-            counts += np.bincount(cell_of(np.concatenate(group), cells), minlength=cells).astype(np.uint32)
+        for group in in_groups(sets, len, 400_000):
+            place, found = np.unique(cell_of(np.concatenate(group), cells), return_counts=True)
+            counts[place] += found.astype(np.uint32)
         parts = counts.reshape(pieces, -1)
-        used = np.flatnonzero(parts.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())],
-                                         ["piece", "counts"])
+        for piece in np.flatnonzero(parts.any(1)):
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([parts[piece].tobytes()], pa.binary())],
+                                             ["piece", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
             for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-                totals[piece] = totals.get(piece, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                total = totals.setdefault(piece, np.zeros(cells // pieces, np.int64))
+                total += np.frombuffer(counts.as_py(), np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()),
                                           pa.array([total.sum() for total in totals.values()], pa.int64()),
                                           pa.array([level(total).tobytes() for total in totals.values()], pa.binary())],
@@ -261,12 +263,12 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
 
     shared = (nodes.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
               .where("n > 1"))
-    members = settled(shared_entries(nodes, marked(shared, "shingle")).distinct()
-                      .select("shingle", "place", F.struct("own", "node", "n_shingles").alias("member")),
-                      "jaccard_join/members")
+    members = (shared_entries(nodes, marked(shared, "shingle"))
+               .select("shingle", "place", F.struct("own", "node", "n_shingles").alias("member")))
     pivots = (members.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
               .where("pivot <> last").select("shingle", "pivot"))
-    lists = settled(members.join(pivots, "shingle"), "jaccard_join/lists")
+    # Copies are one node; the join has brought their entries together already.
+    lists = settled(members.join(pivots, "shingle").distinct(), "jaccard_join/lists")
 
     starred = candidates(lists.where("member.node <> pivot.node")
                          .select(F.col("member").alias("one"), F.col("pivot").alias("other")), percent)
