@@ -30,6 +30,15 @@ def settled(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of stages whose results have been written.
+
+    It does so when the driver collects the garbage of their plans, which a driver
+    with little to do may put off for half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def text_of(column: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

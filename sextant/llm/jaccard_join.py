@@ -27,11 +27,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.llm.components import component_roots
-from sextant.llm.corpus import read_documents, settled, text_of
+from sextant.llm.corpus import drop_finished_shuffles, read_documents, settled, text_of
 from sextant.llm.ngrams import LOWER, in_groups, mixed, shingles
 from sextant.session import ship_code
 
@@ -69,15 +70,17 @@ def frequency_levels(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -
             counts[place] += found.astype(np.uint32)
         parts = counts.reshape(pieces, -1)
         for piece in np.flatnonzero(parts.any(1)):
-            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([parts[piece].tobytes()], pa.binary())],
-                                             ["piece", "counts"])
+            # Most counts are 0 or 1, so their low bytes, taken together, need about a bit each.
+            packed = zstandard.compress(parts[piece].view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([packed], pa.binary())], ["piece", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
             for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
                 total = totals.setdefault(piece, np.zeros(cells // pieces, np.int64))
-                total += np.frombuffer(counts.as_py(), np.uint32)
+                low_to_high = np.frombuffer(zstandard.decompress(counts.as_py()), np.uint8).reshape(4, -1)
+                total += np.ascontiguousarray(low_to_high.T).view(np.uint32)[:, 0]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()),
                                           pa.array([total.sum() for total in totals.values()], pa.int64()),
                                           pa.array([level(total).tobytes() for total in totals.values()], pa.binary())],
@@ -272,7 +275,9 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
 
     starred = candidates(lists.where("member.node <> pivot.node")
                          .select(F.col("member").alias("one"), F.col("pivot").alias("other")), percent)
+    drop_finished_shuffles(spark)
     links = settled(linked(starred, texts, percent, n), "jaccard_join/links")
+    drop_finished_shuffles(spark)
     roots = component_roots(links)
 
     rooted = (lists.join(roots, F.col("member.node") == F.col("node"), "left")
@@ -280,9 +285,12 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
     open_lists = (rooted.groupBy("shingle").agg(F.min("root").alias("first"), F.max("root").alias("last"))
                   .where("first <> last").select("shingle"))
     left = settled(rooted.join(open_lists, "shingle"), "jaccard_join/open")
+    drop_finished_shuffles(spark)
     crossing = crossing_pairs(left, percent)
+    drop_finished_shuffles(spark)
     roots = component_roots(links.unionByName(linked(crossing, texts, percent, n)))
 
+    drop_finished_shuffles(spark)
     placed = (nodes.join(roots, "node", "left")
               .select("doc_id", "n_shingles", "node", F.coalesce("root", "node").alias("root")))
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
