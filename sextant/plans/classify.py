@@ -84,12 +84,13 @@ def prepare(train: DataFrame, test: DataFrame, binary: bool = False,
     return dealt(model.transform(train).select(*keep)), model.transform(test).select(*keep), model
 
 
-def dealt(features: DataFrame, partitions: int = 64) -> DataFrame:
-    """Rows in a fixed number of sorted partitions.
+def dealt(features: DataFrame, rows_each: int = 100_000) -> DataFrame:
+    """Rows in sorted partitions whose number follows from that of the rows.
 
     Forests draw their samples partition by partition, so this makes a model
     depend on its rows and seed alone, not on the number of cores or files.
     """
+    partitions = max(8, features.count() // rows_each)
     row = F.xxhash64(F.to_json(F.struct(*features.columns)))
     return features.withColumn("_row", row).repartition(partitions, "_row").sortWithinPartitions("_row").drop("_row")
 
@@ -112,11 +113,11 @@ def estimator(kind: str, size: int | None = None, max_depth: int = 5, seed: int
     raise ValueError(kind)
 
 
-def fit_models(train_f: DataFrame, specs: Sequence[tuple[str, str, int | None]]) -> list:
+def fit_models(train_f: DataFrame, specs: Sequence[tuple[str, str, int | None]], max_depth: int = 5) -> list:
     """A fitted model for each (name, kind, size); it predicts into the column ``name``."""
     train_f.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return [estimator(kind, size, prediction=name).fit(train_f) for name, kind, size in specs]
+        return [estimator(kind, size, max_depth, prediction=name).fit(train_f) for name, kind, size in specs]
     finally:
         train_f.unpersist()
 
@@ -149,10 +150,13 @@ def kept_models(train: DataFrame, specs: Sequence[tuple[str, str, int | None]],
 
 
 def classification_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction",
-                           group: Sequence[str] = ()) -> DataFrame:
-    """Per group: n, accuracy and weighted F1 from the (label, prediction) counts."""
+                           group: Sequence[str] = (), n: Column | None = None) -> DataFrame:
+    """Per group: n, accuracy and weighted F1 from the (label, prediction) counts.
+
+    ``n`` counts the readings of a set of rows; by default each row is one.
+    """
     g = list(group)
-    conf = pred.groupBy(*g, F.col(label).alias("_y"), F.col(prediction).alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
+    conf = pred.groupBy(*g, F.col(label).alias("_y"), F.col(prediction).alias("_p")).agg((F.count(F.lit(1)) if n is None else n).alias("_c"))
     actual = conf.groupBy(*g, "_y").agg(F.sum("_c").alias("_n"),
                                         F.sum(F.when(F.col("_y") == F.col("_p"), F.col("_c")).otherwise(0)).alias("_tp"))
     predicted = conf.groupBy(*g, F.col("_p").alias("_y")).agg(F.sum("_c").alias("_np"))
@@ -231,34 +235,66 @@ def alert_classifier_comparison(train: DataFrame, test: DataFrame, specs=BINARY_
                       rate(F.col("false_negatives"), F.col("alerts")).alias("miss_rate"), "accuracy")
 
 
-def _sweep(train: DataFrame, test: DataFrame, kind: str, values: Sequence[int], param: str,
-           positive: str = ALERT, parallelism: int = 4) -> DataFrame:
-    """Fit one model per parameter value (several fits in flight at once) and score them all in one pass."""
+def leaf_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per leaf of a saved decision tree: ``by_depth``, the predictions on the way to it, from the root's on.
+
+    A tree grown to a smaller depth has the same splits as far as it goes, so it
+    predicts what the node at that depth does. The table is bounded by the size of the tree.
+    """
+    nodes = {row["id"]: row for row in spark.read.parquet(f"{folder}/data")
+             .select("id", "prediction", "leftChild", "rightChild").toLocalIterator()}
+    leaves, ahead = [], [(0, ())]
+    while ahead:  # leaves are numbered from left to right
+        node, way = ahead.pop()
+        way = (*way, nodes[node]["prediction"])
+        if nodes[node]["leftChild"] < 0:
+            leaves.append((float(len(leaves)), list(way)))
+        else:
+            ahead += [(nodes[node]["rightChild"], way), (nodes[node]["leftChild"], way)]
+    return spark.createDataFrame(leaves, "leaf double, by_depth array<double>")
+
+
+def tree_depth_sweep(train: DataFrame, validation: DataFrame, depths: Sequence[int] = range(1, 21),
+                     positive: str = ALERT) -> DataFrame:
+    """Weighted F1 and accuracy of a decision tree for each maximum depth (alert versus rest).
+
+    One tree of the largest depth is fitted and scored at every depth.
+    """
+    train_f, test_f, _ = prepare(train, validation, binary=True, positive=positive)
+    model = fit_models(train_f, [("deepest", "decision_tree", None)], max_depth=max(depths))[0].setLeafCol("leaf")
+    folder = run_folder(train.sparkSession, "deepest_tree")
+    model.save(folder)
+    # Rows are counted by leaf before the depths multiply them.
+    cells = model.transform(test_f).groupBy("label", "leaf").agg(F.count(F.lit(1)).alias("_n"))
+    depth = F.explode(F.array(*[F.lit(d) for d in depths]))
+    scored = (cells.join(leaf_predictions(train.sparkSession, folder), on="leaf").select("label", "_n", "by_depth", depth.alias("max_depth"))
+              .withColumn("prediction", F.get("by_depth", F.least("max_depth", F.size("by_depth") - 1))))
+    return (classification_metrics(scored, group=["max_depth"], n=F.sum("_n"))
+            .select("max_depth", "weighted_f1", "accuracy").orderBy("max_depth"))
+
+
+def _sweep(train: DataFrame, test: DataFrame, sizes: Sequence[int], positive: str = ALERT, parallelism: int = 4) -> DataFrame:
+    """Fit one forest per size (several fits in flight at once) and score them all in one pass."""
     train_f, test_f, _ = prepare(train, test, binary=True, positive=positive)
-    est = estimator(kind, size=1 if kind == "random_forest" else None)
-    grid_param = est.numTrees if kind == "random_forest" else est.maxDepth
-    maps = ParamGridBuilder().addGrid(grid_param, list(values)).build()
+    est = estimator("random_forest", size=1)
+    maps = ParamGridBuilder().addGrid(est.numTrees, list(sizes)).build()
     train_f.persist(StorageLevel.MEMORY_AND_DISK)
     fits = est.fitMultiple(train_f, maps)
     with ThreadPool(processes=max(1, min(parallelism, len(maps)))) as pool:
         models = dict(pool.imap_unordered(lambda _: next(fits), range(len(maps))))
     train_f.unpersist()
-    scored, names = test_f, [str(v) for v in values]
+    scored, names = test_f, [str(v) for v in sizes]
     for i, name in enumerate(names):
         model = models[i].setPredictionCol(name).setRawPredictionCol(f"{name}_raw").setProbabilityCol(f"{name}_prob")
         scored = model.transform(scored).drop(f"{name}_raw", f"{name}_prob")
-    scored = _long(scored, names).withColumn(param, F.col("model").cast("int"))
-    return classification_metrics(scored, group=[param]).select(param, "weighted_f1", "accuracy").orderBy(param)
-
-
-def tree_depth_sweep(train: DataFrame, validation: DataFrame, depths: Sequence[int] = range(1, 21)) -> DataFrame:
-    """Weighted F1 and accuracy of a decision tree for each maximum depth (alert versus rest)."""
-    return _sweep(train, validation, "decision_tree", list(depths), "max_depth")
+    scored = _long(scored, names).withColumn("num_trees", F.col("model").cast("int"))
+    return (classification_metrics(scored, group=["num_trees"]).select("num_trees", "weighted_f1", "accuracy")
+            .orderBy("num_trees"))
 
 
 def forest_size_sweep(train: DataFrame, validation: DataFrame, sizes: Sequence[int] = range(1, 21)) -> DataFrame:
     """Weighted F1 and accuracy of a random forest for each number of trees (alert versus rest)."""
-    return _sweep(train, validation, "random_forest", list(sizes), "num_trees")
+    return _sweep(train, validation, list(sizes))
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -89,6 +89,17 @@ def test_binary_comparison_and_sweeps(spark, tables):
     assert [r["num_trees"] for r in sizes] == [1, 2]
 
 
+def test_one_deep_tree_scores_like_separate_fits(spark, tables):
+    train, test = tables
+    swept = {r["max_depth"]: r for r in classify.tree_depth_sweep(train, test, depths=[1, 3, 6, 11, 20]).collect()}
+    train_f, test_f, _ = classify.prepare(train, test, binary=True)
+    for depth, row in swept.items():
+        own = classify.estimator("decision_tree", max_depth=depth).fit(train_f).transform(test_f)
+        for metric, name in [("accuracy", "accuracy"), ("f1", "weighted_f1")]:
+            assert row[name] == pytest.approx(MulticlassClassificationEvaluator(metricName=metric).evaluate(own), abs=1e-12)
+    assert len(swept) == 5
+
+
 def test_forest_depends_on_rows_and_seed_alone(spark, sf_dir):
     train, test = (spark.read.parquet(f"{sf_dir}/sensor_{part}.parquet") for part in ("train", "test"))
     results = []
