@@ -7,11 +7,13 @@ as in ``plans.drift`` over the kept readings, in seq order.
 
 Each source keeps, in checkpointed state, the last ``width - 1`` finalised
 values (the context of the next window), the last finalised seq, and the
-readings still waiting. The event-time watermark trails the largest event
+readings still waiting. It only puts readings in order: final ones leave it in
+pieces that bring their context along, and the pieces of a busy source are tested
+by many tasks. The event-time watermark trails the largest event
 time seen by ``lateness``; since kept readings arrive at most ``lateness``
 after their event, every kept reading at or below the watermark has already
-arrived, so waiting readings up to the watermark are final and are scored
-in seq order. This relies on event time rising with seq within a source (a
+arrived, so waiting readings up to the watermark are final and follow in
+seq order. This relies on event time rising with seq within a source (a
 reading's position is the order in which it was taken). Alarms are appended to the sink as they are found, and a
 source's waiting readings are flushed by an event-time timeout once the
 watermark passes them. The result is the same for any batch sizes and across
@@ -40,11 +42,16 @@ STATE_SCHEMA = T.StructType([
     T.StructField("wait_val", T.ArrayType(T.DoubleType())),
 ])
 
-ALARM_SCHEMA = T.StructType([
+# Readings in order; the first ``n_context`` values were final before.
+PIECE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("event_us", T.LongType()),
+    T.StructField("first_seq", T.LongType()),
+    T.StructField("n_context", T.LongType()),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+    T.StructField("seq", T.ArrayType(T.LongType())),
+    T.StructField("event_us", T.ArrayType(T.LongType())),
 ])
+PIECE_READINGS = 4096
 
 
 def window_flags(values: np.ndarray, n_context: int, width: int, delta: float) -> np.ndarray:
@@ -59,7 +66,7 @@ def window_flags(values: np.ndarray, n_context: int, width: int, delta: float) -
     return cut_flags(sums, n, width, delta)
 
 
-def _drift_state_fn(width: int, delta: float):
+def _in_order(width: int, piece: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         source = key[0]
         if state.exists:
@@ -82,26 +89,37 @@ def _drift_state_fn(width: int, delta: float):
         while ready < len(waiting) and waiting["us"].iloc[ready] <= watermark_us:
             ready += 1
         final, waiting = waiting.iloc[:ready], waiting.iloc[ready:]
-        out = pd.DataFrame({"source": pd.Series(dtype=str), "seq": pd.Series(dtype="int64"),
-                            "event_us": pd.Series(dtype="int64")})
+        pieces = []
         if len(final):
             values = np.concatenate([np.asarray(context, dtype=float), final["val"].to_numpy(dtype=float)])
-            flags = window_flags(values, len(context), width, delta)
-            hits = final[flags]
-            out = pd.DataFrame({"source": source, "seq": hits["seq"].to_numpy(dtype="int64"),
-                                "event_us": hits["us"].to_numpy(dtype="int64")})
+            seq, us = final["seq"].to_numpy(dtype="int64"), final["us"].to_numpy(dtype="int64")
+            for start in range(0, len(final), piece):
+                at = len(context) + start
+                before = max(0, at - width + 1)
+                pieces.append((source, seq[start], at - before, values[before:at + piece], seq[start:start + piece],
+                               us[start:start + piece]))
             context = values[-(width - 1):].tolist() if width > 1 else []
-            last_seq = int(final["seq"].iloc[-1])
+            last_seq = int(seq[-1])
         state.update((context, last_seq, waiting["seq"].tolist(), waiting["us"].tolist(), waiting["val"].tolist()))
         if len(waiting):
             state.setTimeoutTimestamp(max(int(waiting["us"].iloc[0]) // 1000, state.getCurrentWatermarkMs() + 1))
-        yield out
+        yield pd.DataFrame(pieces, columns=PIECE_SCHEMA.fieldNames())
 
     return step
 
 
+def _alarms(width: int, delta: float):
+    def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                hits = window_flags(row.values, int(row.n_context), width, delta)
+                yield pd.DataFrame({"source": row.source, "seq": row.seq[hits], "event_us": row.event_us[hits]})
+
+    return test
+
+
 def drift_alarm_stream(readings: DataFrame, width: int = DEFAULT_WIDTH, delta: float = DEFAULT_DELTA,
-                       lateness_s: int = 3600) -> DataFrame:
+                       lateness_s: int = 3600, piece: int = PIECE_READINGS) -> DataFrame:
     """Streaming alarms (source, seq, event_time) from a streaming readings frame."""
     ship_code(readings.sparkSession)
     late_us = F.lit(lateness_s * 1_000_000)
@@ -109,8 +127,11 @@ def drift_alarm_stream(readings: DataFrame, width: int = DEFAULT_WIDTH, delta: f
     watermarked = kept.withWatermark("event_time", f"{lateness_s} seconds")
     usable = watermarked.filter(F.col("value").isNotNull()).select(
         "source", "seq", "event_time", F.unix_micros("event_time").alias("event_us"), "value")
-    alarms = usable.groupBy("source").applyInPandasWithState(
-        _drift_state_fn(width, delta), ALARM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    ordered = usable.groupBy("source").applyInPandasWithState(
+        _in_order(width, piece), PIECE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    # The computed key also turns the state's columnar rows into ones that Spark can shuffle.
+    alarms = (ordered.withColumn("dealt", F.xxhash64("source", "first_seq")).repartition("dealt")
+              .mapInPandas(_alarms(width, delta), "source string, seq long, event_us long"))
     return alarms.select("source", "seq", F.timestamp_micros("event_us").alias("event_time"))
 
 

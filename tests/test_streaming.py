@@ -128,3 +128,26 @@ def test_drift_stream_with_larger_batches(spark, scratch):
     raw = spark.createDataFrame(rows, SIGNAL_SCHEMA)
     kept = raw.filter(F.col("arrival_time") <= F.col("event_time") + F.expr("INTERVAL 1 HOUR"))
     assert got == {(r.source, r.seq) for r in drift.drift_detection(kept, width=32).collect()}
+
+
+def test_pieces_of_a_busy_source_bring_their_context():
+    from types import SimpleNamespace
+
+    import numpy as np
+    import pandas as pd
+
+    from sextant.streaming import drift_stream
+
+    values = np.concatenate([np.full(30, 0.1), np.full(50, 0.9), np.full(20, 0.2)])
+    readings = pd.DataFrame({"seq": range(100), "event_us": range(100), "value": values})
+    kept = {}
+    state = SimpleNamespace(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 1,
+                            update=lambda new: kept.update(state=new), setTimeoutTimestamp=lambda at: None)
+    alarms = []
+    for start in (0, 37):  # two batches, cut into pieces of 9 readings
+        state.exists, state.get = start > 0, kept.get("state")
+        batch = readings[start:37 if start == 0 else 100]
+        pieces = pd.concat(drift_stream._in_order(16, 9)(("s",), iter([batch]), state))
+        assert len(pieces) == -(-len(batch) // 9)
+        alarms += [seq for found in drift_stream._alarms(16, 0.05)(iter([pieces])) for seq in found["seq"]]
+    assert alarms == np.flatnonzero(drift_stream.window_flags(values, 0, 16, 0.05)).tolist() and alarms
