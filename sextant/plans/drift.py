@@ -104,33 +104,41 @@ def cut_flags(sums: np.ndarray, n: np.ndarray, width: int, delta: float, bound:
         return np.any(valid & (np.abs(old - new) > eps), axis=1)
 
 
-def _cut_test(width: int, delta: float, bound: str):
-    @F.pandas_udf("boolean")
-    def fires(qs: pd.Series) -> pd.Series:
-        sums = np.full((len(qs), width + 1), np.nan)
-        n = np.zeros(len(qs), dtype=np.int64)
-        for r, q in enumerate(qs):
-            sums[r, :len(q)] = q
-            n[r] = len(q) - 1
-        return pd.Series(cut_flags(sums, n, width, delta, bound))
-
-    return fires
+def window_flags(values: np.ndarray, n_context: int, width: int, delta: float, bound: str = "hoeffding",
+                 at_once: int = 8192) -> np.ndarray:
+    """Drift flags of ``values[n_context:]``, each over the trailing window of ``width`` values."""
+    prefix = np.concatenate([[0.0], np.cumsum(values)])
+    cols = np.arange(width + 1)
+    flags = [np.zeros(0, bool)]
+    for first in range(n_context, len(values), at_once):
+        i = np.arange(first, min(first + at_once, len(values)))
+        start = np.maximum(0, i - width + 1)
+        n = i - start + 1
+        sums = np.where(cols <= n[:, None], prefix[np.minimum(start[:, None] + cols, len(values))], np.nan)
+        flags.append(cut_flags(sums, n, width, delta, bound))
+    return np.concatenate(flags)
 
 
 def flag_drift(r: DataFrame, width: int = DEFAULT_WIDTH, delta: float = DEFAULT_DELTA,
                bound: str = "hoeffding", chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Every usable reading with ``drift``: whether some cut of its window flags.
 
-    The windows' running sums are built on the JVM; the test of all cuts runs
-    as an Arrow-batched pandas UDF that evaluates a whole batch as one NumPy
-    matrix. Measured at sf0.1 it takes a tenth of the time of the same test
-    as a higher-order ``exists`` over the cuts, which Spark interprets row by row.
+    The values of a chunk go to Python once; running sums and the test of all
+    cuts are NumPy operations on whole blocks of readings.
     """
     if bound not in ("hoeffding", "literal"):
         raise ValueError(f"bound must be 'hoeffding' or 'literal', not {bound!r}")
     ship_code(r.sparkSession)
-    sums = window_sums(r, width, chunk)
-    return sums.select("source", "seq", "event_time", "pos", _cut_test(width, delta, bound)("_q").alias("drift"))
+
+    def flagged(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        context = int((~pdf["_home"]).sum())  # only the rows before the chunk
+        flags = window_flags(pdf["value"].to_numpy(dtype=float), context, width, delta, bound)
+        return pdf.iloc[context:][["source", "seq", "event_time", "pos"]].assign(drift=flags)
+
+    parts = chunked(with_positions(r, "source", "seq"), before=width - 1, chunk=chunk)
+    return (by_key_for_heavy_groups(parts, "source", "_chunk").groupBy("source", "_chunk")
+            .applyInPandas(flagged, "source string, seq long, event_time timestamp, pos long, drift boolean"))
 
 
 def drift_detection(raw: DataFrame, width: int = DEFAULT_WIDTH, delta: float = DEFAULT_DELTA,

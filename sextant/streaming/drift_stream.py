@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sextant.plans.drift import DEFAULT_DELTA, DEFAULT_WIDTH, cut_flags
+from sextant.plans.drift import DEFAULT_DELTA, DEFAULT_WIDTH, window_flags
 from sextant.session import ship_code
 
 STATE_SCHEMA = T.StructType([
@@ -54,18 +54,6 @@ PIECE_SCHEMA = T.StructType([
 PIECE_READINGS = 4096
 
 
-def window_flags(values: np.ndarray, n_context: int, width: int, delta: float) -> np.ndarray:
-    """Drift flags of ``values[n_context:]``, each over the trailing window of ``width`` values."""
-    prefix = np.concatenate([[0.0], np.cumsum(values)])
-    i = np.arange(n_context, len(values))
-    start = np.maximum(0, i - width + 1)
-    n = i - start + 1
-    cols = np.arange(width + 1)
-    idx = np.minimum(start[:, None] + cols[None, :], len(prefix) - 1)
-    sums = np.where(cols[None, :] <= n[:, None], prefix[idx], np.nan)
-    return cut_flags(sums, n, width, delta)
-
-
 def _in_order(width: int, piece: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         source = key[0]
