@@ -9,6 +9,8 @@ place, thus gives both the same selected hash. Selected hashes keep their positi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ PLACE_BITS = 26
 LAST_PLACE = (1 << PLACE_BITS) - 1
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that it may name often, though Spark computes the value only once.
+
+    A column named twice is computed twice when Spark moves a filter below it. As an
+    array's only element it is a variable of the expression itself.
+    """
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def with_fingerprint(df: DataFrame, text_col: str, name: str, k: int = 6, window: int = 8) -> DataFrame:
     """``df`` with the selected hashes of a text column as an array of numbers in ``name``.
 
@@ -35,17 +46,19 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str, k: int = 6, window
             F.xxhash64(F.substring(text, 4 * place + 1, F.lit(4 * k))).bitwiseAND(mask), PLACE_BITS)
             + (LAST_PLACE - place % (LAST_PLACE + 1)))
 
-    characters = F.encode(F.regexp_replace(text_of(text_col), WHITE, ""), "UTF-32")
-    # As an array's only element the text is encoded once, not once for every place.
-    df = df.withColumn(name, F.get(F.transform(F.array(characters), grams), F.lit(0)))
-    n_windows, span = f"{name}_windows", 1
-    df = df.withColumn(n_windows, F.greatest(F.size(name) - window + 1, F.lit(1)))
+    def least_from(step: int) -> Callable[[Column], Column]:
+        return lambda numbers: F.transform(
+            numbers, lambda least, place: F.least(least, F.get(numbers, place + step)))
+
+    found, span = once(F.encode(F.regexp_replace(text_of(text_col), WHITE, ""), "UTF-32"), grams), 1
     while span < window:
         # Each number becomes the smallest of the ``span`` numbers from it on.
         step = min(span, window - span)
-        df = df.withColumn(name, F.transform(name, lambda least, place: F.least(least, F.get(F.col(name), place + step))))
+        found = once(found, least_from(step))
         span += step
-    return df.withColumn(name, F.array_distinct(F.slice(name, F.lit(1), F.col(n_windows)))).drop(n_windows)
+    # The last numbers have no whole window of their own.
+    return df.withColumn(name, F.array_distinct(once(found, lambda numbers: F.slice(
+        numbers, F.lit(1), F.greatest(F.size(numbers) - window + 1, F.lit(1))))))
 
 
 def likeness(one: str, other: str) -> Column:
