@@ -1,8 +1,10 @@
 """Exact duplicates by a tree of merged digest runs.
 
-Every document is a SHA-256 digest in one of ``fan_in ** levels`` runs. A merge
-level unites ``fan_in`` neighbouring runs: each digest keeps its best identifier
-and the number of rows behind it. After the last level there is one run, and the
+Every document is a SHA-256 digest in one of ``fan_in ** levels`` runs. In each
+round ``fan_in`` neighbouring runs are sent to one place and merged in the order of
+their digests, so that equal digests become neighbours. The first of them, the one
+with the best identifier, stays and takes over the number of rows behind the others.
+After the last round there is one run, spread over the cluster by digest, and the
 winners travel back down the same tree. A text repeated by a third of all rows
 therefore never meets in one task before its runs have been reduced to one row
 each, and on the way back it is spread over all runs again.
@@ -10,7 +12,7 @@ each, and on the way back it is spread over all runs again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.llm.corpus import read_documents, settled, text_of
@@ -18,6 +20,19 @@ from sextant.llm.corpus import read_documents, settled, text_of
 TEXT = ["text_sha256", "n_bytes"]
 
 
+def merged(runs: DataFrame, fan_in: int, best_first: Column) -> DataFrame:
+    """Each ``fan_in`` neighbouring runs as one: run, digest, length, keep_id, group_size.
+
+    A run has a digest once, so at most ``fan_in`` rows are equal.
+    """
+    equal = Window.partitionBy("run", *TEXT).orderBy(best_first)
+    return (runs.withColumn("run", F.expr(f"run div {fan_in}"))
+            .withColumn("place", F.row_number().over(equal))
+            .withColumn("group_size", F.sum("group_size").over(
+                equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+            .where("place = 1").drop("place"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      keep: str = "largest", fan_in: int = 16, levels: int = 2) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
@@ -28,7 +43,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     they give one row and are counted in ``group_size``. A null identifier stays
     only where a text has no other. An empty table gives an empty result.
     """
-    best = {"largest": F.max, "smallest": F.min}[keep]
+    best, order = {"largest": (F.max, F.desc_nulls_last), "smallest": (F.min, F.asc_nulls_last)}[keep]
     text = text_of(text_col)
     documents = settled(
         docs.select(F.col(id_col).alias("doc_id"), F.sha2(text, 256).alias("text_sha256"),
@@ -40,8 +55,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     runs = [documents.groupBy("run", *TEXT)
             .agg(best("doc_id").alias("keep_id"), F.sum("group_size").alias("group_size"))]
     for _ in range(levels):
-        runs.append(runs[-1].groupBy(F.expr(f"run div {fan_in}").alias("run"), *TEXT)
-                    .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+        runs.append(merged(runs[-1], fan_in, order("keep_id")))
     winners = runs.pop()
     while runs:
         below = runs.pop().select("run", *TEXT, F.expr(f"run div {fan_in}").alias("above"))
