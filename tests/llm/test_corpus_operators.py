@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from sextant.llm import (exact_dedup, jaccard_join, language, mixing, quality, s
                          winnowing, word_bpe)
 from sextant.llm.ngrams import shingles, word_hashes
 from sextant.llm.vocabulary import PATTERN, merge_table, rank_table, tokenizer_file
+from sextant.session import run_folder
 
 SCHEMA = "doc_id long, text string, source string, size long, kept string, run int"
 MULTI = "byte_bpe_multi_50k.tiktoken"
@@ -64,6 +66,16 @@ def test_repeated_rows_are_one_document(docs):
     assert len(got) == docs.count() and sum(row.group_size for row in got if row.kept) == twice.count()
 
 
+@pytest.mark.parametrize("keep,best", [("largest", max), ("smallest", min)])
+def test_runs_merge_to_the_best_identifier(spark, keep, best):
+    rnd = random.Random(4)
+    rows = [(i, rnd.choice(["hot"] * 8 + ["a", "b", f"own {i}"])) for i in range(500)]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), keep=keep, fan_in=3, levels=3)
+    groups = {text: [i for i, other in rows if other == text] for _, text in rows}
+    assert {row.doc_id: (row.keep_id, row.group_size, row.kept) for row in got.collect()} == {
+        i: (best(groups[text]), len(groups[text]), i == best(groups[text])) for i, text in rows}
+
+
 def shingle_set(text: str) -> frozenset:
     low = "".join(c.lower() if "A" <= c <= "Z" else c for c in text).split()
     return frozenset(tuple(low[i:i + 5]) for i in range(max(1, len(low) - 4))) if low else frozenset()
@@ -135,12 +147,26 @@ def test_mix_comes_near_its_targets(spark):
     assert all(row.size == size[row.doc_id] and row.taken in (0, row.size, 2 * row.size) for row in got)
 
 
-def test_shards(docs, texts):
-    got = sharding.shard(docs, shards=4, bucket_bytes=20_000).collect()
+def test_shards(spark, docs, texts, tmp_path):
+    got = sharding.write_shards(docs, f"{tmp_path}/shards", shards=4, bucket_bytes=20_000).collect()
     assert sorted(row.record.doc_id for row in got) == sorted(texts)
     slots = {shard: sorted(row.slot for row in got if row.shard == shard) for shard in range(4)}
     assert all(own == list(range(len(own))) for own in slots.values())
     assert all(row.grown_shard in (row.shard, 4) and row.size == len(texts[row.record.doc_id].encode()) + 1 for row in got)
+    for shard in range(4):
+        files = list((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        stored = [pq.ParquetFile(file).read(["slot"])["slot"].to_pylist() for file in files]
+        assert all(own == sorted(own) for own in stored) and sorted(sum(stored, [])) == slots[shard]
+
+
+def test_rows_without_an_identifier_share_a_shard(spark, tmp_path):
+    rows = [(None, f"text {i}") for i in range(300)] + [(7, "same")] * 5
+    got = sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), f"{tmp_path}/shards",
+                                bucket_bytes=50).collect()
+    nameless = {row.shard for row in got if row.record.doc_id is None}
+    assert len(got) == 305 and len(nameless) == 1
+    slots = [row.slot for row in got if row.shard in nameless]
+    assert sorted(slots) == list(range(len(slots)))
 
 
 def test_token_counts_equal_the_library(docs, texts):
@@ -215,6 +241,13 @@ def test_fingerprints_of_short_texts_and_of_texts_without_spaces(spark):
     assert got[2].near_next > 0.3
 
 
+def test_a_filter_on_fingerprints_computes_them_once(spark):
+    # Texts long enough that the test would not end if the filter repeated the steps inside each other.
+    rows = [(i, " ".join(words(i, 300))) for i in range(8)]
+    got = winnowing.fingerprints_with_edits(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("near_edited < 2").select("doc_id").count() == 8
+
+
 def test_selected_hashes_are_the_smallest_of_each_window(spark):
     text = " ".join(words(5, 40))
     df = spark.createDataFrame([(text,), ("abc",), (None,)], "text string")
@@ -266,8 +299,9 @@ def test_shingles_depend_on_their_words_alone():
 
 
 @pytest.mark.parametrize("operator", [
-    exact_dedup.exact_duplicates, sharding.shard, mixing.mix_sources, winnowing.fingerprints_with_edits,
+    exact_dedup.exact_duplicates, mixing.mix_sources, winnowing.fingerprints_with_edits,
     jaccard_join.jaccard_components,
+    lambda docs: sharding.write_shards(docs, run_folder(docs.sparkSession, "no_shards")),
     lambda docs: token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json")),
     lambda docs: word_bpe.encode(docs, rank_table(tokenizer_file(MULTI))),
     lambda docs: quality.resample_by_quality(docs, docs.selectExpr("doc_id", "1 AS quality")),
