@@ -131,7 +131,8 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     ``labels`` has doc_id and quality, 1 for target texts. The target model and
     the number to keep are fitted on up to ``labelled`` labelled documents chosen
-    by hash; the raw model counts every document. Null texts count as empty.
+    by hash; the raw model counts every text of the corpus. Both count equal texts
+    once, so that a text does not become unlikely by being copied. Null texts count as empty.
     Rows that repeat identifier and text are kept or dropped together. Without
     labels of both kinds everything stays. An empty table gives an empty result.
     """
@@ -142,7 +143,9 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     # Broadcast: at most ``labelled`` rows.
     marked = (texts.join(F.broadcast(chosen), "doc_id", "left")
-              .select(F.coalesce(F.col("quality"), F.lit(0)).cast("int").alias("is_target"), "text"))
+              .groupBy(F.sha2("text", 256).alias("digest"))
+              .agg(F.max(F.coalesce(F.col("quality"), F.lit(0)).cast("int")).alias("is_target"), F.first("text").alias("text"))
+              .select("is_target", "text"))
     weights = settled(
         log_weights(texts, log_ratios(marked))
         .withColumn("luck", (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52))

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sextant.llm import (exact_dedup, jaccard_join, language, mixing, quality, sharding, token_counts, token_files,
@@ -284,6 +285,19 @@ def test_quality_keeps_good_documents(spark, sf_dir):
     assert np.mean([row.kept for row in got if labels[row.doc_id] == 0]) < 0.15
 
 
+def test_quality_keeps_a_good_text_with_many_unlabelled_copies(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("length(text) > 300").orderBy("doc_id").limit(4).collect()
+    labels = labels.where(~F.col("doc_id").isin([row.doc_id for row in good]))
+    copies = (spark.range(10**9, 10**9 + 12_000)
+              .selectExpr("id AS doc_id", "CAST(id % 4 AS INT) AS which")
+              .withColumn("text", F.get(F.array(*[F.lit(row.text) for row in good]), "which")).drop("which"))
+    got = quality.resample_by_quality(docs.unionByName(copies), labels).where(F.col("doc_id") >= 10**9)
+    kept = {row["which"]: row["count"] for row in got.where("kept").groupBy((F.col("doc_id") % 4).alias("which")).count().collect()}
+    assert len(kept) == 4 and min(kept.values()) > 2900
+
+
 def test_kth_largest(spark):
     values = [random.Random(2).choice([0.5, 1e-9, -3.0, 7.25, i / 7]) for i in range(500)]
     df = spark.createDataFrame([(value,) for value in values], "value double")
