@@ -32,11 +32,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.llm.components import component_roots
-from sextant.llm.corpus import drop_finished_shuffles, read_documents, settled, text_of
+from sextant.llm.corpus import drop_finished_shuffles, read_documents, settled, small_batches, text_of
 from sextant.llm.ngrams import LOWER, in_groups, mixed, shingles
 from sextant.session import ship_code
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -89,8 +89,10 @@ def frequency_levels(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -
     def level(count: np.ndarray) -> np.ndarray:
         return (8 * np.log2(1 + count)).astype(np.uint8)
 
-    found = (texts.mapInArrow(count, "piece long, counts binary").repartition("piece")
-             .mapInArrow(add, "piece long, total long, levels binary").toArrow())
+    summed = (texts.mapInArrow(count, "piece long, counts binary").repartition("piece")
+              .mapInArrow(add, "piece long, total long, levels binary"))
+    with small_batches(texts.sparkSession):
+        found = summed.toArrow()
     levels = np.zeros((pieces, cells // pieces), np.uint8)
     for piece, own in zip(found["piece"].to_pylist(), found["levels"]):
         levels[piece] = np.frombuffer(own.as_py(), np.uint8)

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.llm.corpus import arrow_schema, read_documents, settled, text_of
+from sextant.llm.corpus import arrow_schema, read_documents, settled, small_batches, text_of
 from sextant.llm.ngrams import in_groups, word_hashes
 from sextant.session import ship_code
 
 BYTE_GRAMS = 1 << 16
 RECENT = 8
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +64,10 @@ def log_ratios(texts: DataFrame, prior: float = 50.0) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[1][found]), pa.array(totals.sum(0)[found])],
                                          ["feature", "target", "raw"])
 
-    found = (texts.mapInArrow(count, "feature long, target long, raw long")
-             .groupBy("feature").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toArrow())
+    counts = (texts.mapInArrow(count, "feature long, target long, raw long")
+              .groupBy("feature").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")))
+    with small_batches(texts.sparkSession):
+        found = counts.toArrow()
     target, raw = np.zeros((2, BYTE_GRAMS + RECENT + 1))
     target[found["feature"].to_numpy()], raw[found["feature"].to_numpy()] = found["target"], found["raw"]
     for kind in (slice(0, BYTE_GRAMS), slice(BYTE_GRAMS, None)):
