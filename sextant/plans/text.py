@@ -6,13 +6,9 @@ counts are a word count with map-side partial aggregation; document
 frequencies are computed once for the corpus and joined back on the term
 (adaptive execution splits the partitions of very common terms).
 
-Fuzzy matching compares distinct strings only, then expands the result to
-every probe id and lexicon entry that holds them. Candidate pairs come from
-an equi-join on shared bigrams restricted by prefix filtering: with grams put
-in one global order (rarest first), two strings whose Dice score reaches t
-must share a gram among the first ``a - ceil(t·a / (2 - t)) + 1`` grams of
-each, so only those prefixes are joined and every candidate is then scored
-exactly. No pair that reaches the threshold is ever missed.
+Fuzzy matching scores probes and words in parts that meet pairwise
+(``operators.shared_grams``): every pair sharing a gram is counted exactly, and
+only pairs that reach the threshold, or are a probe's best, leave a task.
 """
 
 from __future__ import annotations
@@ -22,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sextant.functions.text import char_bigrams
 from sextant.operators.relational import top_k_per_group, with_row_id
+from sextant.operators.shared_grams import dice_scores
 from sextant.operators.substrings import contained_strings
 from sextant.session import run_folder, written
 from sextant.sources.tables import load_table
@@ -227,6 +224,11 @@ FROM (SELECT entry_no, word,
 """
 
 
+def _named(df: DataFrame, name: str, text_col: str) -> DataFrame:
+    """Non-null strings as (name, grams), named by the column ``name``."""
+    return df.filter(F.col(text_col).isNotNull()).select(F.col(name).alias("name"), char_bigrams(F.col(text_col)).alias("grams"))
+
+
 def _strings(df: DataFrame, text_col: str) -> DataFrame:
     """Distinct non-null strings with their grams and gram count."""
     return (df.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("s")).distinct()
@@ -282,41 +284,23 @@ def dice_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dice_similarity(load_table(spark, data_dir, "probes"), load_table(spark, data_dir, "lexicon"))
 
 
-def _all_shared(probes: DataFrame, words: DataFrame) -> DataFrame:
-    """Every (probe string, word string) pair sharing at least one gram, with its score."""
-    pg = probes.select(F.col("s").alias("p"), F.explode("grams").alias("gram"))
-    wg = words.select(F.col("s").alias("w"), F.explode("grams").alias("gram"))
-    shared = pg.join(wg, on="gram").groupBy("p", "w").agg(F.count(F.lit(1)).alias("_shared"))
-    return (shared.join(probes.select(F.col("s").alias("p"), F.col("ng").alias("pn")), on="p")
-            .join(words.select(F.col("s").alias("w"), F.col("ng").alias("wn")), on="w")
-            .select("p", "w", _score(F.col("_shared"), F.col("pn"), F.col("wn")).alias("score")))
-
-
-def closest_word(probes: DataFrame, lexicon: DataFrame, k: int = 1, first_pass: float = 0.5) -> DataFrame:
+def closest_word(probes: DataFrame, lexicon: DataFrame, k: int = 1) -> DataFrame:
     """For each non-null probe, the k most similar lexicon entries, ties to the smaller entry_no.
 
-    A first prefix-filtered pass finds every pair scoring at least
-    ``first_pass``; a probe with k such entries has its answer among them.
-    Only the other probes are matched on all shared grams. A probe that
-    shares no gram with any entry gets one row with a NULL entry and score 0.
+    Distinct strings are scored; the k best entries belong to the k best words,
+    ranked by score and first entry. A probe that shares no gram with any entry
+    gets one row with a NULL entry and score 0.
     """
-    p_strings = _strings(probes, "probe")
-    w_strings = _strings(lexicon, "word")
-    entries = lexicon.filter(F.col("word").isNotNull()).select(F.col("word").alias("w"), "entry_no")
-
-    strong = similar_strings(p_strings, w_strings, first_pass).join(entries, on="w")
-    settled = (strong.groupBy("p").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).select("p"))
-    rest = p_strings.withColumnRenamed("s", "p").join(settled, on="p", how="left_anti").withColumnRenamed("p", "s")
-    weak = _all_shared(rest, w_strings).filter(F.col("score") > 0).join(entries, on="w")
-    strong = strong.join(settled, on="p", how="left_semi")
-
-    matches = strong.unionByName(weak)
-    best = top_k_per_group(matches, ["p"], [F.col("score").desc(), F.col("entry_no").asc()], k)
-    best = best.withColumnRenamed("w", "word")
     named = probes.filter(F.col("probe").isNotNull()).select("probe_id", "probe")
-    found = named.join(best.withColumnRenamed("p", "probe"), on="probe", how="left")
-    return found.select("probe_id", "probe", "entry_no", "word",
-                        F.coalesce(F.col("score"), F.lit(0.0)).alias("score"))
+    entries = lexicon.filter(F.col("word").isNotNull()).select("word", "entry_no")
+    words = entries.groupBy("word").agg(F.min("entry_no").alias("rank"))
+    scored = dice_scores(_named(named.select("probe").distinct(), "probe", "probe"),
+                         words.select(F.col("word").alias("name"), char_bigrams(F.col("word")).alias("grams"), "rank"), best=k)
+    firsts = top_k_per_group(entries, ["word"], [F.col("entry_no").asc()], k).drop("_rank")
+    matches = scored.withColumnsRenamed({"p": "probe", "w": "word"}).join(firsts, on="word")
+    best = top_k_per_group(matches, ["probe"], [F.col("score").desc(), F.col("entry_no").asc()], k)
+    return named.join(best, on="probe", how="left").select(
+        "probe_id", "probe", "entry_no", "word", F.coalesce(F.col("score"), F.lit(0.0)).alias("score"))
 
 
 def closest_word_job(spark: SparkSession, data_dir: str) -> DataFrame:

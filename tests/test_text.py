@@ -5,6 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sextant.functions.text import char_bigrams
+from sextant.operators.relational import top_k_per_group
+from sextant.operators.shared_grams import dice_scores
 from sextant.plans import text
 
 # The worked example's three sentences and the terms it scores.
@@ -80,3 +83,23 @@ def test_prefix_filter_finds_every_pair(spark, sf_dir):
                 if 2 * len(pg & wg) / (len(pg) + len(wg)) >= 0.4:
                     brute.add((p.probe_id, e))
     assert fast == brute and fast
+
+
+@pytest.mark.parametrize("query", [text.closest_word])
+def test_fuzzy_matching_plans_no_join_on_grams(spark, query):
+    """A join on grams makes a row of every pair that shares one, which grows with probes times words."""
+    lexicon = spark.createDataFrame(list(enumerate(WORDS)), "entry_no long, word string")
+    probes = spark.createDataFrame([(0, "nigh")], "probe_id long, probe string")
+    plan = query(probes, lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "gram" in line]
+
+
+def test_best_words_do_not_depend_on_the_parts(spark):
+    words = [f"ab{c}bc{d}" for c in "xyz" for d in "xyzw"]
+    words = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "name string, rank long")
+    words = words.withColumn("grams", char_bigrams(F.col("name")))
+    ranks = words.select(F.col("name").alias("w"), "rank")
+    whole, parted = ({(r.p, r.w, r.score) for r in top_k_per_group(
+        dice_scores(words.drop("rank"), words, best=2, part=part).join(ranks, on="w"),
+        ["p"], [F.col("score").desc(), F.col("rank").asc()], 2).collect()} for part in (100, 3))
+    assert whole == parted and len(whole) == 24
