@@ -229,55 +229,12 @@ def _named(df: DataFrame, name: str, text_col: str) -> DataFrame:
     return df.filter(F.col(text_col).isNotNull()).select(F.col(name).alias("name"), char_bigrams(F.col(text_col)).alias("grams"))
 
 
-def _strings(df: DataFrame, text_col: str) -> DataFrame:
-    """Distinct non-null strings with their grams and gram count."""
-    return (df.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("s")).distinct()
-            .select("s", char_bigrams(F.col("s")).alias("grams"))
-            .select("s", "grams", F.size("grams").alias("ng")))
-
-
-def _prefix_grams(strings: DataFrame, gram_rank: DataFrame, min_score: float) -> DataFrame:
-    """(s, ng, gram) for the grams of each string's filtering prefix under the global gram order."""
-    needed = F.ceil(F.col("ng") * F.lit(min_score / (2.0 - min_score)) - F.lit(1e-9))
-    prefix_len = F.greatest(F.least(F.col("ng") - needed + 1, F.col("ng")), F.lit(1))
-    exploded = strings.filter(F.col("ng") > 0).select("s", "ng", prefix_len.alias("_p"), F.explode("grams").alias("gram"))
-    ranked = exploded.join(gram_rank, on="gram")
-    w = Window.partitionBy("s").orderBy(F.col("_freq").asc(), F.col("gram").asc())
-    return ranked.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= F.col("_p")).select("s", "ng", "gram")
-
-
-def _score(shared, na, nb):
-    return F.when(na + nb == 0, F.lit(0.0)).otherwise(2.0 * shared / (na + nb))
-
-
-def similar_strings(probes: DataFrame, words: DataFrame, min_score: float) -> DataFrame:
-    """Distinct (probe string, word string) pairs whose Dice score is at least ``min_score`` > 0.
-
-    ``probes`` and ``words`` are ``_strings`` tables (s, grams, ng).
-    """
-    if not 0.0 < min_score <= 1.0:
-        raise ValueError("min_score must lie in (0, 1]; a zero threshold pairs every probe with every word")
-    exploded = (probes.select(F.explode("grams").alias("gram"))
-                .unionByName(words.select(F.explode("grams").alias("gram"))))
-    gram_rank = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-    p_pre = _prefix_grams(probes, gram_rank, min_score).withColumnsRenamed({"s": "p", "ng": "pn"})
-    w_pre = _prefix_grams(words, gram_rank, min_score).withColumnsRenamed({"s": "w", "ng": "wn"})
-    # Strings of too different sizes can't reach the score even if one holds all grams of the other.
-    reachable = _score(F.least("pn", "wn"), F.col("pn"), F.col("wn")) >= min_score
-    candidates = p_pre.join(w_pre, on="gram").where(reachable).select("p", "w").distinct()
-    p = probes.select(F.col("s").alias("p"), F.col("grams").alias("pg"), F.col("ng").alias("pn"))
-    w = words.select(F.col("s").alias("w"), F.col("grams").alias("wg"), F.col("ng").alias("wn"))
-    scored = (candidates.join(p, on="p").join(w, on="w")
-              .select("p", "w", _score(F.size(F.array_intersect("pg", "wg")), F.col("pn"), F.col("wn")).alias("score")))
-    return scored.filter(F.col("score") >= min_score)
-
-
 def dice_similarity(probes: DataFrame, lexicon: DataFrame, min_score: float = 0.5) -> DataFrame:
     """All (probe_id, entry_no) pairs whose bigram Dice score reaches ``min_score``."""
-    pairs = similar_strings(_strings(probes, "probe"), _strings(lexicon, "word"), min_score)
-    return (pairs.join(probes.select(F.col("probe").alias("p"), "probe_id"), on="p")
-            .join(lexicon.select(F.col("word").alias("w"), "entry_no"), on="w")
-            .select("probe_id", "entry_no", "score"))
+    if not 0.0 < min_score <= 1.0:
+        raise ValueError("min_score must lie in (0, 1]; a zero threshold pairs every probe with every word")
+    words = _named(lexicon, "entry_no", "word").withColumn("rank", F.lit(0).cast("long"))
+    return dice_scores(_named(probes, "probe_id", "probe"), words, min_score).withColumnsRenamed({"p": "probe_id", "w": "entry_no"})
 
 
 def dice_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_prefix_filter_finds_every_pair(spark, sf_dir):
     assert fast == brute and fast
 
 
-@pytest.mark.parametrize("query", [text.closest_word])
+@pytest.mark.parametrize("query", [text.dice_similarity, text.closest_word])
 def test_fuzzy_matching_plans_no_join_on_grams(spark, query):
     """A join on grams makes a row of every pair that shares one, which grows with probes times words."""
     lexicon = spark.createDataFrame(list(enumerate(WORDS)), "entry_no long, word string")
