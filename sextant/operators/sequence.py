@@ -36,7 +36,8 @@ def with_positions(df: DataFrame, key: str, order: str, pos_col: str = "pos",
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(key, "_bucket").orderBy(order)
-    return (keyed.join(offsets, on=[key, "_bucket"])
+    # Well compressed rows look small enough to broadcast, which would leave the whole table to one task.
+    return (keyed.join(offsets.hint("merge"), on=[key, "_bucket"])
             .withColumn(pos_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
             .drop("_bucket", "_offset"))
 

@@ -81,3 +81,10 @@ def test_merge_snapshots_priority_then_order(spark):
     full = spark.createDataFrame([(1, 9, "f1"), (3, 2, "f3"), (3, 4, "f3b")], "id int, updated int, v string")
     got = {r.id: r.v for r in merge_snapshots([recent, full], "id", [F.col("updated")]).collect()}
     assert got == {1: "r1", 2: "r2", 3: "f3b"}
+
+
+def test_with_positions_never_broadcasts_the_rows(spark):
+    """A small estimate must not send all rows to one task."""
+    rows = spark.createDataFrame([("a", 3), ("a", 1), ("b", 2)], "key string, at long")
+    plan = with_positions(rows, "key", "at")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
