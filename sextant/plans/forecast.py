@@ -92,7 +92,8 @@ def standardize(split: DataFrame) -> DataFrame:
         F.avg(F.when(train, F.col("value"))).alias("_mean"),
         F.stddev_pop(F.when(train, F.col("value"))).alias("_std"))
     z = F.when(F.col("_std") != 0, (F.col("value") - F.col("_mean")) / F.col("_std"))
-    return split.join(stats, on="series_name").select(
+    # A merge join, as the points must not be broadcast however small their files are.
+    return split.join(stats.hint("merge"), on="series_name").select(
         "series_name", "ts", "position", "split", "value", z.alias("z"),
         F.col("_mean").alias("mean_train"), F.col("_std").alias("std_train"))
 

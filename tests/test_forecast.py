@@ -178,3 +178,11 @@ def test_sampled_windows_take_every_stride(spark):
     anchors = sorted(r.anchor for r in forecast.sample_windows(val, stride=16, limit=3).collect())
     assert anchors == [600, 616, 632]
     assert forecast.baseline_error(w, stride=16, limit=3).first()["n_windows"] == 3
+
+
+def test_standardizing_never_broadcasts_the_points(spark):
+    """A small estimate must not send all points to one task."""
+    split = spark.createDataFrame([("a", "2020-01-01", 0, 1.5, "train")],
+                                  "series_name string, ts string, position int, value double, split string")
+    plan = forecast.standardize(split)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
