@@ -2,9 +2,8 @@
 
 Tokens are the pieces of a text split at every single space: nothing is
 trimmed or folded, so case, punctuation and empty tokens all count. Term
-counts are a word count with map-side partial aggregation; document
-frequencies are computed once for the corpus and joined back on the term
-(adaptive execution splits the partitions of very common terms).
+counts are a word count within blocks of documents; document frequencies are
+computed once for the corpus and sent to the blocks that hold the term.
 
 Fuzzy matching scores probes and words in parts that meet pairwise
 (``operators.shared_grams``): every pair sharing a gram is counted exactly, and
@@ -25,6 +24,8 @@ from sextant.sources.tables import load_table
 
 # Terms the worked example scores, in the order it prints them.
 EXAMPLE_TERMS = ["O", "roeu", "roupa", "Roma"]
+# Documents whose terms are weighted together by one task.
+BLOCK = 4096
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +57,29 @@ def inverse_document_frequency(docs: DataFrame, id_col: str = "doc_id", text_col
             .select("term", "df", F.log10(n_docs / F.col("df")).alias("idf")))
 
 
-def tf_idf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per (document, term): tf, idf and tfidf = tf × idf."""
-    tf = term_frequency(docs, id_col, text_col)
-    idf = inverse_document_frequency(docs, id_col, text_col)
-    return (tf.join(idf.select("term", "idf"), on="term")
-            .select("doc_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
+def tf_idf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
+    """Per (document, term): tf, idf and tfidf = tf × idf.
+
+    Documents are dealt into blocks of about ``block``. Texts travel to their block, and so does the
+    idf of each term that the block holds; the far more numerous (document, term) pairs stay there.
+    """
+    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-docs.count() // block))
+    texts = docs.filter(F.col(text_col).isNotNull()).select(
+        F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("_block"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
+    n_docs = texts.agg(F.count(F.lit(1))).scalar()
+    held = (texts.select("_block", "_text").repartitionById(blocks, "_block")
+            .select("_block", F.explode(F.array_distinct(F.split("_text", " ", -1))).alias("term"))
+            .groupBy("_block", "term").agg(F.count(F.lit(1)).alias("_df")))
+    idf = held.select("_block", F.col("term").alias("_text"),
+                      F.log10(n_docs / F.sum("_df").over(Window.partitionBy("term"))).alias("_idf"))
+    # A term has no spaces, so its row splits into the term alone.
+    tokens = (texts.unionByName(idf, allowMissingColumns=True).repartitionById(blocks, "_block")
+              .select("_block", "doc_id", "_idf", F.split("_text", " ", -1).alias("_toks")))
+    counts = (tokens.select("_block", "doc_id", "_idf", F.size("_toks").alias("_tokens"), F.explode("_toks").alias("term"))
+              .groupBy("_block", "doc_id", "term", "_tokens", "_idf").agg(F.count(F.lit(1)).alias("n")))
+    tf = F.col("n") / F.col("_tokens")
+    return (counts.withColumn("idf", F.max("_idf").over(Window.partitionBy("_block", "term"))).filter(F.col("_idf").isNull())
+            .select("doc_id", "term", tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tfidf")))
 
 
 def substring_document_frequency(docs: DataFrame, terms: list[str] | None = None,

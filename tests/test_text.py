@@ -103,3 +103,13 @@ def test_best_words_do_not_depend_on_the_parts(spark):
         dice_scores(words.drop("rank"), words, best=2, part=part).join(ranks, on="w"),
         ["p"], [F.col("score").desc(), F.col("rank").asc()], 2).collect()} for part in (100, 3))
     assert whole == parted and len(whole) == 24
+
+
+def test_weights_leave_document_term_pairs_in_their_block(spark):
+    """Pairs outnumber the terms of a block, so they are not shuffled to be joined with the frequencies."""
+    docs = spark.createDataFrame(SENTENCES + [(4, None), (5, " a  a ")], "doc_id long, text string")
+    weights = text.tf_idf(docs, block=1)
+    assert "Join" not in weights._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.doc_id, r.term): (r.tf, r.idf) for r in weights.collect()}
+    assert got[5, ""] == (3 / 5, pytest.approx(math.log10(4))) and got[5, "a"] == (2 / 5, pytest.approx(math.log10(4 / 3)))
+    assert len(got) == 9 + 11 + 8 + 2
