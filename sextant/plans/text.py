@@ -160,7 +160,7 @@ def tfidf_top_terms(docs: DataFrame, k: int = 10, id_col: str = "doc_id", text_c
 def corpus_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus weights keyed by (doc_id, term) and return the written table."""
     folder = run_folder(spark, "corpus_tfidf", out_dir)
-    tf_idf(documents(spark, data_dir)).write.mode("errorifexists").parquet(folder)
+    tf_idf(documents(spark, data_dir)).write.mode("errorifexists").parquet(folder, compression="zstd")
     return spark.read.parquet(folder)
 
 
