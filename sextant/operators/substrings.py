@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,3 +128,22 @@ def contained_strings(strings: DataFrame, head: int = HEAD) -> DataFrame:
     whole = _matched(_entries(full, lambda batches: _whole_entries(batches, bounds)),
                      _entries(named.where(long), lambda batches: _term_entries(batches, bounds)), ranges)
     return short.unionByName(whole.select("holder", "terms")).where(F.size("terms") > 0)
+
+
+def documents_holding(texts: pa.Table, held: pa.Table) -> pa.Table:
+    """How many of a block's texts have a token that contains each term: number, df.
+
+    ``texts`` has a column text; ``held`` has each token of theirs once as string, with the numbers of its terms.
+    """
+    places = {string: place for place, string in enumerate(held["string"].to_pylist())}
+    lists = [chunk for chunk in held["terms"].chunks if len(chunk)]
+    ends = np.cumsum(np.concatenate([[0], *(np.diff(chunk.offsets) for chunk in lists)]), dtype=np.int64)
+    numbers, terms = np.unique(np.concatenate([np.zeros(0, np.int64), *(chunk.flatten() for chunk in lists)]), return_inverse=True)
+    terms = terms.astype(np.int32)
+    df = np.zeros(len(numbers), np.int64)
+    for chunk in texts["text"].chunks:
+        for text in chunk:
+            own = [places[token] for token in set(text.as_py().split(" ")) if token in places]
+            if own:
+                df[np.unique(np.concatenate([terms[ends[place]:ends[place + 1]] for place in own]))] += 1
+    return pa.table({"number": numbers, "df": df})

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from sextant.functions.text import char_bigrams
 from sextant.operators.relational import top_k_per_group, with_row_id
 from sextant.operators.shared_grams import dice_scores
-from sextant.operators.substrings import contained_strings
-from sextant.session import run_folder, written
+from sextant.operators.substrings import contained_strings, documents_holding
+from sextant.session import run_folder, ship_code, written
 from sextant.sources.tables import load_table
 
 # Terms the worked example scores, in the order it prints them.
 EXAMPLE_TERMS = ["O", "roeu", "roupa", "Roma"]
 # Documents whose terms are weighted together by one task.
 BLOCK = 4096
+# Characters of text whose documents are searched for contained terms by one task.
+BLOCK_CHARS = 1 << 25
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,24 +89,30 @@ def substring_document_frequency(docs: DataFrame, terms: list[str] | None = None
     """Per term: documents having a token that contains it, and idf = log10(N / df).
 
     By default all distinct tokens of the corpus are the terms. Which of them hold which others is worked
-    out once for the vocabulary; documents then join on their tokens.
+    out once for the vocabulary and sent to blocks of documents, which count in place: only a sum per
+    block and term leaves them, not the far more numerous (document, term) pairs.
     """
     if terms is not None:
         return _listed_substring_frequency(docs, terms, text_col)
-    texts = docs.filter(F.col(text_col).isNotNull()).select(F.split(F.col(text_col), " ", -1).alias("_toks"))
-    # Rows are documents, whatever their identifiers; the numbers hold for the written table.
-    tokens = written(with_row_id(texts, "doc").select("doc", F.explode(F.array_distinct("_toks")).alias("string")),
-                     "document_tokens")
+    spark = docs.sparkSession
+    ship_code(spark)
+    texts = docs.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+    n_docs, chars = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    rows = min(BLOCK_CHARS * n_docs // max(chars, 1), n_docs // spark.sparkContext.defaultParallelism) + 1
+    # Neighbouring rows form a block, so that tasks send each of its tokens once. The numbers hold for the written table.
+    texts = written(with_row_id(texts, "row").select(F.floor(F.col("row") / rows).alias("block"), "text"), "document_blocks")
+    tokens = texts.select("block", F.explode(F.array_distinct(F.split("text", " ", -1))).alias("string")).distinct()
+    tokens = written(tokens, "block_tokens")
     strings = written(with_row_id(tokens.select("string").distinct(), "number"), "tokens")
     held = (contained_strings(strings.filter("string <> ''")).groupBy("holder")
             .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
     holders = strings.join(held, F.col("number") == F.col("holder")).select("string", "terms")
-    df = (tokens.join(holders, on="string").select("doc", F.explode("terms").alias("number")).distinct()
-          .groupBy("number").agg(F.count(F.lit(1)).alias("df")))
-    n_docs = tokens.select("doc").distinct().agg(F.count(F.lit(1))).scalar()
+    df = (texts.groupBy("block").cogroup(tokens.join(holders, on="string").groupBy("block"))
+          .applyInArrow(documents_holding, "number long, df long")
+          .groupBy("number").agg(F.sum("df").alias("df")))
     # Every token holds the empty one.
     return (strings.join(df, on="number", how="left")
-            .select(F.col("string").alias("term"), F.coalesce("df", n_docs).alias("df"))
+            .select(F.col("string").alias("term"), F.coalesce("df", F.lit(n_docs)).alias("df"))
             .select("term", "df", F.log10(n_docs / F.col("df")).alias("idf")))
 
 

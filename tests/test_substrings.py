@@ -3,6 +3,7 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from sextant.operators import substrings
@@ -29,3 +30,18 @@ def test_substring_document_frequency(spark):
     got = {row.term: (row.df, row.idf) for row in text.substring_document_frequency(docs).collect()}
     assert got == {term: (df, pytest.approx(math.log10(len(kept) / df))) for term, df in want.items()}
     assert text.substring_document_frequency(docs.where("false")).count() == 0
+
+
+def test_documents_holding_sends_a_sum_per_term():
+    held = pa.table({"string": ["theme", "the", "xyz"], "terms": [[7, 5, 9], [5, 9], [3]]})
+    texts = pa.table({"text": ["the theme the", "theme", "", "xyz the"]})
+    got = substrings.documents_holding(texts, held).to_pydict()
+    assert dict(zip(got["number"], got["df"])) == {3: 1, 5: 3, 7: 2, 9: 3}
+    assert substrings.documents_holding(texts, held.slice(0, 0)).num_rows == 0
+
+
+def test_frequency_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(text, "BLOCK_CHARS", 8)
+    docs = spark.range(40).selectExpr("concat('a', id % 3, ' ba', id % 2) AS text").coalesce(2)
+    got = {row.term: row.df for row in text.substring_document_frequency(docs).collect()}
+    assert got == {"a0": 27, "a1": 26, "a2": 13, "ba0": 20, "ba1": 20}
