@@ -15,6 +15,11 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+# Gradients fade on their way back through a history. Below this they are lost in the rounding of
+# the sums, but as subnormal numbers they would take most of the time: every few steps they are cleared.
+FADED = 1e-20
+STRIDE = 8
+
 
 @dataclass
 class RnnSpec:
@@ -104,18 +109,24 @@ def rnn_mae_grads(w: Weights, x: np.ndarray, y: np.ndarray, share: np.ndarray, k
     err = rnn_forward(w, x, kind, room) - y
     states, delta = room.states[:, :x.shape[1]], room.delta[:, :x.shape[1]]
     dy = np.sign(err) * share
-    if kind == "tanh":
-        np.multiply(states[1:], states[1:], out=delta)
-        np.subtract(1.0, delta, out=delta)
-    else:
-        np.greater(states[1:], 0.0, out=delta, casting="unsafe")
     dh = w["wy"][..., None] * dy[:, None]
-    for step in delta[::-1]:
-        step *= dh
-        np.matmul(w["wh"], step, out=dh)
+    first = len(delta)
+    while first and dh.any():
+        last, first = first, max(first - STRIDE, 0)
+        after, some = states[first + 1:last + 1], delta[first:last]
+        if kind == "tanh":
+            np.multiply(after, after, out=some)
+            np.subtract(1.0, some, out=some)
+        else:
+            np.greater(after, 0.0, out=some, casting="unsafe")
+        for step in some[::-1]:
+            step *= dh
+            np.matmul(w["wh"], step, out=dh)
+        dh[np.abs(dh) < FADED] = 0.0
+    delta = delta[first:]
     g = {"wy": np.matmul(states[-1], dy[..., None])[..., 0], "by": dy.sum(axis=1, keepdims=True),
-         "wh": np.matmul(states[:-1], delta.swapaxes(2, 3)).sum(axis=0),
-         "wx": np.matmul(delta, x[..., None]).sum(axis=0)[..., 0], "b": delta.sum(axis=3).sum(axis=0)}
+         "wh": np.matmul(states[first:-1], delta.swapaxes(2, 3)).sum(axis=0),
+         "wx": np.matmul(delta, x[first:, ..., None]).sum(axis=0)[..., 0], "b": delta.sum(axis=3).sum(axis=0)}
     return (np.abs(err) * share).sum(axis=1), g
 
 
@@ -141,9 +152,9 @@ def fit_many(lessons: list[Lesson], spec: RnnSpec) -> list[Fitted]:
     moments = [{name: np.zeros_like(value) for name, value in w.items()} for _ in range(2)]
     done = np.zeros(len(lessons), int)
     left = [np.zeros(0, int) for _ in lessons]
-    windows = [np.ascontiguousarray(lesson.x_train.T, np.float32) for lesson in lessons]
+    windows = [np.ascontiguousarray(lesson.x_train, np.float32) for lesson in lessons]
     fitted = [Fitted({}, [], []) for _ in lessons]
-    room = Room(len(windows[0]), len(lessons), spec.units, spec.batch)
+    room = Room(windows[0].shape[1], len(lessons), spec.units, spec.batch)
     # Longest epochs first: the series still in step are always the first ones of the arrays.
     live = sorted(range(len(lessons)), key=lambda i: -lessons[i].steps(spec))
     for _ in range(spec.epochs):
@@ -192,7 +203,7 @@ def _epoch(w: Weights, moments: list[Weights], done: np.ndarray, windows: list[n
            batches: list[np.ndarray], steps: np.ndarray, spec: RnnSpec, room: Room) -> np.ndarray:
     """One epoch of all series, changing ``w`` and ``moments`` in place; their mean training losses."""
     b1, b2, eps = 0.9, 0.999, 1e-7
-    x = np.zeros((len(windows[0]), len(windows), spec.batch), np.float32)
+    x = np.zeros((windows[0].shape[1], len(windows), spec.batch), np.float32)
     y, share = (np.zeros((len(windows), spec.batch), np.float32) for _ in range(2))
     for i, own in enumerate(batches):
         share[i, :own.shape[1]] = 1.0 / own.shape[1]
@@ -201,7 +212,7 @@ def _epoch(w: Weights, moments: list[Weights], done: np.ndarray, windows: list[n
         n = int(np.count_nonzero(steps > step))
         for i in range(n):
             chosen = batches[i][step]
-            x[:, i, :len(chosen)] = windows[i][:, chosen]
+            x[:, i, :len(chosen)] = windows[i].take(chosen, axis=0).T
             y[i, :len(chosen)] = labels[i][chosen]
         part = {name: value[:n] for name, value in w.items()}
         loss, grads = rnn_mae_grads(part, x[:, :n], y[:n], share[:n], spec.activation, room)

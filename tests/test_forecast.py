@@ -186,3 +186,14 @@ def test_standardizing_never_broadcasts_the_points(spark):
                                   "series_name string, ts string, position int, value double, split string")
     plan = forecast.standardize(split)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_faded_gradients_do_not_become_subnormal():
+    draw = np.random.RandomState(3)
+    w = {name: value[None].astype(np.float32) for name, value in recurrent.init_weights(4, draw).items()}
+    w["wh"] *= np.float32(0.1)
+    room = recurrent.Room(100, 1, 4, 8)
+    x, y, share = draw.normal(size=(100, 1, 8)).astype(np.float32), np.ones((1, 8), np.float32), np.full((1, 8), 0.125, np.float32)
+    recurrent.rnn_mae_grads(w, x, y, share, "tanh", room)
+    sizes = np.abs(room.delta[room.delta != 0])
+    assert sizes.min() >= np.finfo(np.float32).tiny
