@@ -6,7 +6,8 @@ lists of a document's shingles are divided by length. The short ones, of its
 rarest shingles, are merged: this takes one list more than a partner may miss,
 and counts how often two documents meet. The long ones are never merged; a pair
 that met often enough to reach T is probed for their shingles by binary search in
-its sorted sets.
+its sorted sets. Small sketches first rule out most pairs that share only a passage,
+so that their sets need not be fetched.
 
 Only connections matter here, so pairs inside a component need no check. First
 each short list is checked against one pivot, the document with the fewest
@@ -28,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.llm.components import component_roots
@@ -55,6 +56,11 @@ def set_hash(found: np.ndarray) -> int:
     return int(mixed(mixed(found + place)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of 256 hash cells, 255 at most."""
+    return np.minimum(np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
 def frequency_levels(texts: DataFrame, n: int, cells: int, pieces: int = 1024) -> tuple[np.ndarray, int]:
     """How frequent the shingles of each of ``cells`` hash cells are over all ``texts``, on a log scale of one byte.
 
@@ -106,7 +112,7 @@ def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
 
 
 def described(texts: DataFrame, n: int, percent: int, levels: np.ndarray, alone: int, kind: str) -> DataFrame:
-    """Per document: node (hash of its set), n_shingles, own (those in no other document), short (its short lists)."""
+    """Per document: node (hash of its set), n_shingles, own (those in no other document), short (its short lists), sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sets in shingle_sets(batches, n):
             nodes, own, short = [], [], []
@@ -118,11 +124,11 @@ def described(texts: DataFrame, n: int, percent: int, levels: np.ndarray, alone:
                 nodes.append(set_hash(found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, batches_type), pa.array(nodes, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array(own, pa.int64()), pa.array(short, pa.list_(pa.int64()))],
-                ["doc_id", "node", "n_shingles", "own", "short"])
+                 pa.array(own, pa.int64()), pa.array(short, pa.list_(pa.int64())), pa.array(map(sketch, sets), pa.binary())],
+                ["doc_id", "node", "n_shingles", "own", "short", "sketch"])
 
     batches_type = pa.from_numpy_dtype(np.int64) if kind == "bigint" else None
-    return texts.mapInArrow(describe, f"doc_id {kind}, node long, n_shingles long, own long, short array<long>")
+    return texts.mapInArrow(describe, f"doc_id {kind}, node long, n_shingles long, own long, short array<long>, sketch binary")
 
 
 def candidates(met: DataFrame, percent: int) -> DataFrame:
@@ -184,27 +190,30 @@ def needed_overlap(percent: int, one: Column, other: Column) -> Column:
 
 
 def crossing_pairs(entries: DataFrame, percent: int, step: float = 1.1) -> DataFrame:
-    """Pairs (a, b) of nodes of different components that may link, from (shingle, place, member, root).
+    """Pairs (a, b) of nodes of different components that may link, from (shingle, place, node, n_shingles, root).
 
     Sizes fall into classes, each ``step`` times the last. An entry joins the search
     among partners of a class only if what follows it in its set is enough for the
     overlap with them, and a search is held only where both classes and several components take part.
+    All this is settled where a list's entries have met, so that they move once.
     """
-    size = F.col("member.n_shingles")
+    size = F.col("n_shingles")
     class_of = lambda n: F.floor(F.log(n) / float(np.log(step)))
     # One less than the smallest size of a class, so that rounding can't lose a partner.
     smallest = F.greatest(F.ceil(percent * size / 100), F.floor(F.pow(F.lit(step), "partner")) - 1)
-    searched = (entries.withColumn("class", class_of(size))
+    search = ["shingle", "low", "high"]
+    searched = (differing(entries, ["shingle"], "root").withColumn("class", class_of(size))
                 .withColumn("partner", F.explode(F.sequence(class_of(F.ceil(percent * size / 100)),
                                                             class_of(F.floor(100 * size / percent)))))
                 .where(size - F.col("place") >= needed_overlap(percent, size, smallest))
                 .select("shingle", F.least("class", "partner").alias("low"), F.greatest("class", "partner").alias("high"),
-                        F.struct("member.node", "member.n_shingles", "place", "class", "root").alias("entry")))
-    search = ["shingle", "low", "high"]
-    several = (searched.groupBy(*search).agg(F.min("entry.root").alias("first"), F.max("entry.root").alias("last"),
-                                                  F.min("entry.class").alias("least"), F.max("entry.class").alias("most"))
-               .where("first <> last and least = low and most = high").select(*search))
-    searched = settled(searched.join(several, search), "jaccard_join/searched")
+                        "node", "n_shingles", "place", "class", "root"))
+    group = Window.partitionBy(*search)
+    searched = (differing(searched, search, "root")
+                .withColumns({"least": F.min("class").over(group), "most": F.max("class").over(group)})
+                .where("least = low and most = high")
+                .select(*search, F.struct("node", "n_shingles", "place", "class", "root").alias("entry")))
+    searched = settled(searched, "jaccard_join/searched")
     one, other = (searched.withColumnRenamed("entry", name) for name in ("one", "other"))
     rest = F.least(*(F.col(f"{name}.n_shingles") - F.col(f"{name}.place") for name in ("one", "other")))
     return (one.join(other, search)
@@ -213,6 +222,33 @@ def crossing_pairs(entries: DataFrame, percent: int, step: float = 1.1) -> DataF
             .select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct())
 
 
+def differing(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """The rows of those groups in which ``column`` has several values."""
+    group = Window.partitionBy(*keys)
+    return (rows.withColumns({"_first": F.min(column).over(group), "_last": F.max(column).over(group)})
+            .where("_first <> _last").drop("_first", "_last"))
+
+
+def close_enough(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose sketches differ too much for the overlap.
+
+    Each shingle that only one of two sets has changes one cell by one at most, so
+    that the sketches never differ by more than the sets do, and no link is lost.
+    """
+    @F.pandas_udf("long")
+    def difference(left: pd.Series, right: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, 256).astype(np.int16) for side in (left, right))
+        return pd.Series(np.abs(one - other).sum(1, dtype=np.int64))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = nodes.select("node", "n_shingles", "sketch").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    for end in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"),
+                                        F.col("sketch").alias(f"sketch_{end}")), end)
+    most = F.col("n_a") + F.col("n_b") - 2 * needed_overlap(percent, F.col("n_a"), F.col("n_b"))
+    return pairs.where(difference("sketch_a", "sketch_b") <= most).select("a", "b")
+
+
 def stored_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """(node, set) for the ``wanted`` nodes, made again from the texts and written."""
     bitmap = marked(wanted, "node")
@@ -227,7 +263,7 @@ def stored_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return settled(texts.mapInArrow(make, "node long, set binary").dropDuplicates(["node"]), "jaccard_join/sets")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
+def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
     """The pairs (a, b) of nodes that reach the overlap, by binary search of one set in the other."""
     @F.pandas_udf("boolean")
     def reaches(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -239,7 +275,7 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFram
 
         return pd.Series(map(reach, left, right), dtype=bool)
 
-    pairs = settled(pairs, "jaccard_join/pairs")
+    pairs = settled(close_enough(settled(pairs, "jaccard_join/met"), nodes, percent), "jaccard_join/pairs")
     sets = stored_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), n)
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
@@ -268,30 +304,26 @@ def jaccard_components(docs: DataFrame, percent: int = 80, n: int = 5, id_col: s
 
     shared = (nodes.select(F.explode("short").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
               .where("n > 1"))
-    members = settled(shared_entries(nodes, marked(shared, "shingle")).distinct()
-                      .select("shingle", "place", F.struct("own", "node", "n_shingles").alias("member")),
-                      "jaccard_join/members")
+    # Rows of equal sets are dropped and the pivot is found where a list's members have met.
+    members = (shared_entries(nodes, marked(shared, "shingle"))
+               .select("shingle", "place", F.struct("own", "node", "n_shingles").alias("member"))
+               .repartition("shingle").distinct())
+    lists = settled(differing(members, ["shingle"], "member")
+                    .withColumn("pivot", F.min("member").over(Window.partitionBy("shingle"))), "jaccard_join/lists")
     drop_finished_shuffles(spark)
-    pivots = (members.groupBy("shingle").agg(F.min("member").alias("pivot"), F.max("member").alias("last"))
-              .where("pivot <> last").select("shingle", "pivot"))
-    lists = settled(members.join(pivots, "shingle"), "jaccard_join/lists")
 
     starred = candidates(lists.where("member.node <> pivot.node")
                          .select(F.col("member").alias("one"), F.col("pivot").alias("other")), percent)
     drop_finished_shuffles(spark)
-    links = settled(linked(starred, texts, percent, n), "jaccard_join/links")
+    links = settled(linked(starred, nodes, texts, percent, n), "jaccard_join/links")
     drop_finished_shuffles(spark)
     roots = component_roots(links)
 
-    rooted = (lists.join(roots, F.col("member.node") == F.col("node"), "left")
-              .select("shingle", "place", "member", F.coalesce("root", "member.node").alias("root")))
-    open_lists = (rooted.groupBy("shingle").agg(F.min("root").alias("first"), F.max("root").alias("last"))
-                  .where("first <> last").select("shingle"))
-    left = settled(rooted.join(open_lists, "shingle"), "jaccard_join/open")
-    drop_finished_shuffles(spark)
-    crossing = crossing_pairs(left, percent)
+    rooted = (lists.select("shingle", "place", "member.node", "member.n_shingles").join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    crossing = crossing_pairs(rooted, percent)
     drop_finished_shuffles(spark)
-    roots = component_roots(links.unionByName(linked(crossing, texts, percent, n)))
+    roots = component_roots(links.unionByName(linked(crossing, nodes, texts, percent, n)))
 
     drop_finished_shuffles(spark)
     placed = (nodes.join(roots, "node", "left")

@@ -127,6 +127,21 @@ def test_copies_linked_only_through_each_other(spark):
     assert {row.component_id for row in got.collect()} == {0}
 
 
+def test_shared_passages_alone_fetch_no_sets(spark, monkeypatch):
+    # Made up: each text shares half its words with the next, far too few for a link.
+    fetched, write = [], jaccard_join.settled
+
+    def watched(df, job):
+        table = write(df, job)
+        fetched.extend(table.collect() if job == "jaccard_join/sets" else [])
+        return table
+
+    monkeypatch.setattr(jaccard_join, "settled", watched)
+    rows = [(i, " ".join(words(1000 + i, 50) + words(1001 + i, 50))) for i in range(60)]
+    got = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), cells=1 << 10)
+    assert all(row.component_id == row.doc_id for row in got.collect()) and not fetched
+
+
 def test_mix_comes_near_its_targets(spark):
     rnd = random.Random(5)
     sizes = [(i, " ".join(["w"] * rnd.randint(0, 60)), rnd.choice(["a"] * 6 + ["b", "c", None])) for i in range(600)]
