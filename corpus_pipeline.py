@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.llm.corpus import read_documents, text_of
+from sextant.llm.corpus import read_documents, settled, text_of
 from sextant.llm.exact_dedup import exact_duplicates
 from sextant.llm.jaccard_join import jaccard_components
 from sextant.llm.mixing import mix_sources
@@ -81,7 +81,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every row, and the bytes they decode to."""
     ranks = rank_table(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks, block_chars=6_000_000), ranks)
+    # Decoding in the tasks that encode would take two Python workers for each, and executors keep them for later jobs.
+    return decode(settled(encode(docs, ranks, block_chars=6_000_000), "corpus_pipeline/ids"), ranks)
 
 
 STAGES = [

@@ -54,6 +54,14 @@ def test_quality_decides_by_identifier_and_text(spark, tmp_path):
     assert got[(None, good * 30)] == 1 and got[(None, bad * 30)] == 0 and got[(0, rows[0][1])] == 2
 
 
+def test_tokens_decode_to_the_texts_with_one_python_step_in_a_task(spark, rows):
+    tokens = corpus_pipeline.tokenize(spark, table(spark, rows), "")
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("InArrow") == 1 and "Exchange" not in plan
+    got = Counter((row.doc_id, bytes(row.decoded).decode()) for row in tokens.collect())
+    assert got == Counter((doc_id, text or "") for doc_id, text, _ in rows)
+
+
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES:
